@@ -31,17 +31,14 @@ def _pair(x: Column, y: Column, m: Column) -> Column:
     return F.struct(F.least(x, y).alias("user_a"), F.greatest(x, y).alias("user_b"), m.alias("m"))
 
 
-def mutual_friends(adjacency: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Shared friends of every adjacent pair: ``user_a < user_b, mutual``.
-
-    A pair is adjacent when either user lists the other; ``mutual`` holds the
-    ids found in both users' lists (a self-listed user counts as its own
-    friend). Pairs sharing nobody are dropped unless ``keep_empty``.
+def mutual_contributions(adjacency: DataFrame) -> DataFrame:
+    """``user_a, user_b, m``: pieces of every adjacent pair's shared friends.
 
     Each oriented edge (u, v) emits, in one pass: the pair's own shared
     forward friends ``Out+(u) ∩ Out+(v)``, the endpoints themselves when
     self-listed, and the third-vertex credit of the two other pairs of every
-    triangle it closes.
+    triangle it closes. Every adjacent pair gets exactly one (possibly empty)
+    piece of its own, and every shared friend lands in exactly one piece.
     """
     pairs = listed_pairs(adjacency)
     t = triangle_edges(pairs, directed=True, self_listed=self_listers(adjacency))
@@ -60,7 +57,17 @@ def mutual_friends(adjacency: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.transform(via_v, lambda w: _pair(u, w, F.array(v))),
         F.transform(via_u, lambda w: _pair(v, w, F.array(u))),
     )
-    rows = t.select(F.explode(contributions).alias("c")).select("c.user_a", "c.user_b", "c.m")
+    return t.select(F.explode(contributions).alias("c")).select("c.user_a", "c.user_b", "c.m")
+
+
+def mutual_friends(adjacency: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Shared friends of every adjacent pair: ``user_a < user_b, mutual``.
+
+    A pair is adjacent when either user lists the other; ``mutual`` holds the
+    ids found in both users' lists (a self-listed user counts as its own
+    friend). Pairs sharing nobody are dropped unless ``keep_empty``.
+    """
+    rows = mutual_contributions(adjacency)
     if not keep_empty:
         rows = rows.where(F.size("m") > 0)
     return rows.groupBy("user_a", "user_b").agg(
@@ -111,12 +118,11 @@ def clean_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def mutual_for_requests(adjacency: DataFrame, requests: DataFrame) -> DataFrame:
-    """Shared friends of each requested (user_a, user_b), friends or not.
+def request_hits(adjacency: DataFrame, requests: DataFrame) -> DataFrame:
+    """``user_a, user_b, friend_id``: one row per shared friend of a request.
 
-    ``requests`` must hold distinct, non-null ``user_a, user_b``. One row per
-    request in the order asked; ``mutual`` is [] when either user is unknown
-    and the whole list when both ids are the same user.
+    Only the shorter of the two lists is exploded; each of its ids is kept
+    when the other user lists it too (a semi join on (user, friend)).
     """
     sizes = adjacency.select("user_id", F.size("friends").alias("n"))
     sa = sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a"))
@@ -132,9 +138,19 @@ def mutual_for_requests(adjacency: DataFrame, requests: DataFrame) -> DataFrame:
     lists = adjacency.select(F.col("user_id").alias("s"), "friends")
     candidates = probe.join(lists, "s").select("user_a", "user_b", "t", F.explode("friends").alias("f"))
     listings = friend_edges(adjacency).select(F.col("user_id").alias("t"), F.col("friend_id").alias("f"))
-    hits = candidates.join(listings, ["t", "f"], "left_semi").select(
-        "user_a", "user_b", F.array("f").alias("m")
+    return candidates.join(listings, ["t", "f"], "left_semi").select(
+        "user_a", "user_b", F.col("f").alias("friend_id")
     )
+
+
+def mutual_for_requests(adjacency: DataFrame, requests: DataFrame) -> DataFrame:
+    """Shared friends of each requested (user_a, user_b), friends or not.
+
+    ``requests`` must hold distinct, non-null ``user_a, user_b``. One row per
+    request in the order asked; ``mutual`` is [] when either user is unknown
+    and the whole list when both ids are the same user.
+    """
+    hits = request_hits(adjacency, requests).select("user_a", "user_b", F.array("friend_id").alias("m"))
     every = requests.select("user_a", "user_b", _empty().alias("m"))
     return (
         every.unionByName(hits)
