@@ -39,7 +39,8 @@ def oriented_edges(pairs: DataFrame, self_listed: DataFrame | None = None) -> Da
     """Orient each pair from lower to higher (degree, id) rank.
 
     Input: ``user_a, user_b, a_lists_b, b_lists_a``. Output:
-    ``u, v, u_lists_v, v_lists_u, u_self, v_self`` with rank(u) < rank(v);
+    ``u, v, u_lists_v, v_lists_u, u_self, v_self, degree_sum`` with
+    rank(u) < rank(v) and ``degree_sum`` = deg(u) + deg(v);
     ``*_self`` tells whether that end lists itself (always false without
     ``self_listed``, a table of self-listing ``user_id`` values).
     """
@@ -71,10 +72,11 @@ def oriented_edges(pairs: DataFrame, self_listed: DataFrame | None = None) -> Da
         pick("b_lists_a", "a_lists_b", "v_lists_u"),
         pick("self_a", "self_b", "u_self"),
         pick("self_b", "self_a", "v_self"),
+        (F.col("deg_a") + F.col("deg_b")).alias("degree_sum"),
     )
 
 
-_EDGE_FIELDS = ["v", "u_lists_v", "v_lists_u", "u_self", "v_self"]
+_EDGE_FIELDS = ["v", "u_lists_v", "v_lists_u", "u_self", "v_self", "degree_sum"]
 
 
 def _forward_arrays(oriented: DataFrame, directed: bool) -> DataFrame:
@@ -104,7 +106,8 @@ def triangle_edges(
 ) -> DataFrame:
     """Every oriented edge with both ends' forward arrays attached.
 
-    Returns ``u, v, u_lists_v, v_lists_u, u_self, v_self, fwd_u, fwd_v`` and,
+    Returns ``u, v, u_lists_v, v_lists_u, u_self, v_self, degree_sum,
+    fwd_u, fwd_v`` and,
     when ``directed``, ``out_u, in_u, out_v, in_v``. Arrays of a vertex
     without forward neighbours are empty, never null.
     """
@@ -128,12 +131,64 @@ def triangle_edges(
 
 
 def closing_vertices(pairs: DataFrame) -> DataFrame:
-    """``u, v, w``-arrays of the symmetric graph: ``closers = F(u) ∩ F(v)``.
+    """``u, v, degree_sum, closers``: ``closers = F(u) ∩ F(v)`` per oriented edge.
 
-    Each triangle appears once, at its two lowest-ranked vertices.
+    Each triangle {u, v, w} of the graph appears once, at its two
+    lowest-ranked vertices, as w in ``closers``.
     """
     t = triangle_edges(pairs, directed=False)
-    return t.select("u", "v", F.array_intersect("fwd_u", "fwd_v").alias("closers"))
+    return t.select("u", "v", "degree_sum", F.array_intersect("fwd_u", "fwd_v").alias("closers"))
+
+
+def triangle_total(pairs: DataFrame) -> DataFrame:
+    """One row: ``triangles``, the number of triangles of the graph."""
+    return closing_vertices(pairs).agg(
+        F.coalesce(F.sum(F.size("closers")), F.lit(0)).cast("bigint").alias("triangles")
+    )
+
+
+def triangles_per_user(pairs: DataFrame) -> DataFrame:
+    """``user_id, triangles`` for every user in a pair (zero included)."""
+    c = closing_vertices(pairs)
+    t = F.size("closers").cast("bigint")
+    credits = F.concat(
+        F.array(F.struct(F.col("u").alias("user_id"), t.alias("n")), F.struct(F.col("v").alias("user_id"), t.alias("n"))),
+        F.transform("closers", lambda w: F.struct(w.alias("user_id"), F.lit(1).cast("bigint").alias("n"))),
+    )
+    return (
+        c.select(F.explode(credits).alias("c"))
+        .groupBy("c.user_id")
+        .agg(F.sum("c.n").alias("triangles"))
+    )
+
+
+def shared_neighbour_counts(pairs: DataFrame) -> DataFrame:
+    """``user_a, user_b, shared, degree_sum`` for every pair of the graph.
+
+    ``shared`` = |N(a) ∩ N(b)|, the number of triangles on the edge.
+    """
+    c = closing_vertices(pairs)
+    u, v = F.col("u"), F.col("v")
+    null_sum = F.lit(None).cast("int")
+
+    def credit(x, y, n, degree_sum):
+        return F.struct(
+            F.least(x, y).alias("user_a"),
+            F.greatest(x, y).alias("user_b"),
+            n.cast("int").alias("n"),
+            degree_sum.alias("degree_sum"),
+        )
+
+    credits = F.concat(
+        F.array(credit(u, v, F.size("closers"), F.col("degree_sum"))),
+        F.transform("closers", lambda w: credit(u, w, F.lit(1), null_sum)),
+        F.transform("closers", lambda w: credit(v, w, F.lit(1), null_sum)),
+    )
+    return (
+        c.select(F.explode(credits).alias("c"))
+        .groupBy("c.user_a", "c.user_b")
+        .agg(F.sum("c.n").cast("int").alias("shared"), F.max("c.degree_sum").alias("degree_sum"))
+    )
 
 
 def pair_key(x, y):
