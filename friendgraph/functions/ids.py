@@ -11,14 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII digits only, anchored at the absolute end of input (\z), so a
-# trailing line terminator cannot sneak through the way it can with $.
-_DIGITS = r"^[0-9]+\z"
+_ASCII_DIGITS = "0123456789"
 
 
 def is_id(token: Column) -> Column:
-    """True when ``token`` (already trimmed of spaces) is a valid id."""
-    return token.rlike(_DIGITS) & token.try_cast("bigint").isNotNull()
+    """True when ``token`` (already trimmed of spaces) is a valid id.
+
+    The digit test deletes ASCII digits with ``translate`` and checks that
+    nothing is left, which is several times cheaper per token than a regular
+    expression; ``try_cast`` then rejects values outside the 64-bit range.
+    """
+    return (
+        (F.length(token) > 0)
+        & (F.length(F.translate(token, _ASCII_DIGITS, "")) == 0)
+        & token.try_cast("bigint").isNotNull()
+    )
 
 
 def to_id(token: Column) -> Column:

@@ -32,7 +32,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.graph import degrees_from_pairs
+from friendgraph.operators.graph import pair_endpoints
+
+
+def vertex_degrees(pairs: DataFrame, self_listed: DataFrame | None = None) -> DataFrame:
+    """``user_id, degree, is_self`` in one aggregation over pair endpoints.
+
+    ``self_listed`` (``user_id`` values that list themselves) only sets the
+    flag; users listing nobody but themselves are not vertices of the graph.
+    """
+    ends = pair_endpoints(pairs).select("user_id", F.lit(1).alias("n"), F.lit(False).alias("s"))
+    if self_listed is not None:
+        ends = ends.unionByName(self_listed.select("user_id", F.lit(0).alias("n"), F.lit(True).alias("s")))
+    return (
+        ends.groupBy("user_id")
+        .agg(F.sum("n").cast("int").alias("degree"), F.bool_or("s").alias("is_self"))
+        .where(F.col("degree") > 0)
+    )
 
 
 def oriented_edges(pairs: DataFrame, self_listed: DataFrame | None = None) -> DataFrame:
@@ -44,13 +60,7 @@ def oriented_edges(pairs: DataFrame, self_listed: DataFrame | None = None) -> Da
     ``*_self`` tells whether that end lists itself (always false without
     ``self_listed``, a table of self-listing ``user_id`` values).
     """
-    deg = degrees_from_pairs(pairs)
-    if self_listed is not None:
-        flags = self_listed.select("user_id", F.lit(True).alias("is_self"))
-        deg = deg.join(flags, "user_id", "left")
-    else:
-        deg = deg.withColumn("is_self", F.lit(None).cast("boolean"))
-    deg = deg.select("user_id", "degree", F.coalesce("is_self", F.lit(False)).alias("is_self"))
+    deg = vertex_degrees(pairs, self_listed)
     da = deg.select(
         F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"), F.col("is_self").alias("self_a")
     )
