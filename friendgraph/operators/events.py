@@ -182,3 +182,103 @@ def friend_activity_by_user(clean: DataFrame) -> DataFrame:
         F.count(F.when(F.col("action") == REMOVE, 1)).alias("removes"),
         F.max("event_time").alias("last_event_time"),
     )
+
+
+def shared_friends_at_add(adjacency: DataFrame, clean: DataFrame) -> DataFrame:
+    """For every add event, the friends the two users had in common just before it.
+
+    The lists at event e are the snapshot with every earlier event (by event
+    time, then event id) applied. A friend f can only be listed by x at e if
+    x lists f in the snapshot or x and f take part in some add event, so the
+    candidates of e are the shorter of the two users' candidate lists, probed
+    against the other's. Each candidate listing x -> f is then decided as of
+    e: by the last event on the pair {x, f} before e if there is one (an
+    equi-join on the pair plus a range condition; pairs have few events),
+    otherwise by the snapshot.
+    """
+    adds = clean.where(F.col("action") == ADD).select(
+        "event_id", F.col("user_id").alias("u"), F.col("friend_id").alias("v"), "event_time"
+    )
+    listings = friend_edges(adjacency).select(F.col("user_id").alias("x"), F.col("friend_id").alias("f"))
+    partners = (
+        clean.where(F.col("action") == ADD)
+        .select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("user_id").alias("x"), F.col("friend_id").alias("f")),
+                    F.struct(F.col("friend_id").alias("x"), F.col("user_id").alias("f")),
+                )
+            ).alias("p")
+        )
+        .select("p.x", "p.f")
+    )
+    candidates_of = listings.unionByName(partners).distinct()
+    sizes = candidates_of.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
+    sized = adds.join(sizes.select(F.col("x").alias("u"), F.col("n").alias("n_u")), "u", "left").join(
+        sizes.select(F.col("x").alias("v"), F.col("n").alias("n_v")), "v", "left"
+    )
+    u_short = F.coalesce("n_u", F.lit(0)) <= F.coalesce("n_v", F.lit(0))
+    probe = sized.select(
+        "event_id",
+        "u",
+        "v",
+        "event_time",
+        F.when(u_short, F.col("u")).otherwise(F.col("v")).alias("s"),
+        F.when(u_short, F.col("v")).otherwise(F.col("u")).alias("t"),
+    )
+    cands = (
+        probe.join(candidates_of.select(F.col("x").alias("s"), "f"), "s")
+        .join(candidates_of.select(F.col("x").alias("t"), "f"), ["t", "f"], "left_semi")
+        .where((F.col("f") != F.col("u")) & (F.col("f") != F.col("v")))
+        .select("event_id", "u", "v", "event_time", "f")
+    )
+    checks = cands.select(
+        "event_id",
+        "event_time",
+        "f",
+        F.explode(F.array("u", "v")).alias("x"),
+    )
+    pair_events = clean.select(
+        F.least("user_id", "friend_id").alias("pa"),
+        F.greatest("user_id", "friend_id").alias("pb"),
+        F.col("event_time").alias("pe_time"),
+        F.col("event_id").alias("pe_id"),
+        F.col("action").alias("pe_action"),
+    )
+    keyed = checks.select("*", F.least("x", "f").alias("ka"), F.greatest("x", "f").alias("kb"))
+    as_of = (
+        (keyed["ka"] == pair_events["pa"])
+        & (keyed["kb"] == pair_events["pb"])
+        & (
+            (pair_events["pe_time"] < keyed["event_time"])
+            | ((pair_events["pe_time"] == keyed["event_time"]) & (pair_events["pe_id"] < keyed["event_id"]))
+        )
+    )
+    latest = (
+        keyed.join(pair_events, as_of, "left")
+        .groupBy("event_id", "f", "x")
+        .agg(F.max(F.struct("pe_time", "pe_id", "pe_action")).alias("last"))
+    )
+    in_snapshot = listings.select("x", "f", F.lit(True).alias("listed"))
+    status = latest.join(in_snapshot, ["x", "f"], "left").select(
+        "event_id",
+        "f",
+        F.when(F.col("last.pe_time").isNotNull(), F.col("last.pe_action") == ADD)
+        .otherwise(F.coalesce("listed", F.lit(False)))
+        .alias("listed_now"),
+    )
+    shared = (
+        status.groupBy("event_id", "f")
+        .agg(F.bool_and("listed_now").alias("both"), F.count(F.lit(1)).alias("sides"))
+        .where(F.col("both") & (F.col("sides") == 2))
+        .select("event_id", F.array("f").alias("m"))
+    )
+    every = adds.select("event_id", F.array().cast("array<bigint>").alias("m"))
+    found = (
+        every.unionByName(shared)
+        .groupBy("event_id")
+        .agg(F.array_sort(F.flatten(F.collect_list("m"))).alias("mutual"))
+    )
+    return adds.join(found, "event_id").select(
+        "event_id", F.col("u").alias("user_id"), F.col("v").alias("friend_id"), "event_time", "mutual"
+    )
