@@ -75,4 +75,5 @@ QUERIES = {
     "approx_friends_of_friends_counts": approx.approx_friends_of_friends_counts,
     "approx_mutual_friend_counts": approx.approx_mutual_friend_counts,
     "approx_triangle_total": approx.approx_triangle_total,
+    "approx_similar_users": approx.approx_similar_users,
 }

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph.operators import sketches
-from friendgraph.operators.graph import symmetric_pairs
+from friendgraph.operators.graph import symmetric_pairs, symmetrized_adjacency
+from friendgraph.operators.twohop import similar_users
 from friendgraph.operators.triangles import triangle_total
 from friendgraph.plans import events, graph, inputs
 
@@ -44,3 +45,10 @@ def approx_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triangle_total(symmetric_pairs(inputs.adjacency(spark, tables_dir))).select(
         F.col("triangles").cast("double").alias("triangles_estimate")
     )
+
+
+def approx_similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of users whose friend sets overlap by half or more (exact similarity join)."""
+    return similar_users(symmetrized_adjacency(inputs.adjacency(spark, tables_dir)), 0.5).select(
+        "user_a", "user_b", F.col("jaccard").alias("jaccard_estimate")
+    )

@@ -58,3 +58,29 @@ def test_exact_estimates_equal_exact_answers(spark, tables_dir):
     counts = {(r.user_a, r.user_b): r.mutual_count for r in graph.mutual_friend_counts(spark, tables_dir).collect()}
     est = {(r.user_a, r.user_b): r.est_mutual for r in approx.approx_mutual_friend_counts(spark, tables_dir).collect()}
     assert est == {k: float(v) for k, v in counts.items()}
+
+
+def test_similar_users_match_all_pairs_brute_force(spark, tables_dir):
+    import itertools
+
+    got = {(r.user_a, r.user_b): r.jaccard_estimate for r in approx.approx_similar_users(spark, tables_dir).collect()}
+    sym = {r.user_id: set(r.friends) for r in graph.symmetrized_adjacency(spark, tables_dir).collect()}
+    want = {}
+    for a, b in itertools.combinations(sorted(sym), 2):
+        shared = len(sym[a] & sym[b])
+        if shared and shared / len(sym[a] | sym[b]) >= 0.5:
+            want[(a, b)] = shared / len(sym[a] | sym[b])
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_similar_users_on_made_up_duplicates(spark):
+    from friendgraph.operators.twohop import similar_users
+
+    # Made-up lists: 1 and 2 are duplicate accounts, 3 overlaps 1 by 2/4, 4 by 1/4.
+    adj = spark.createDataFrame(
+        [(1, [10, 11, 12]), (2, [10, 11, 12]), (3, [10, 11, 13]), (4, [10, 14, 15]), (5, [16])],
+        "user_id bigint, friends array<bigint>",
+    )
+    got = {(r.user_a, r.user_b): r.jaccard for r in similar_users(adj, 0.5).collect()}
+    assert got == {(1, 2): 1.0, (1, 3): 0.5, (2, 3): 0.5}
