@@ -5,10 +5,11 @@
 * ``"auto"``      no hint: Spark picks by statistics and, with adaptive
   execution, converts a sort-merge join to a broadcast join only after the
   shuffled side has been measured below the adaptive broadcast threshold;
-* ``"broadcast"`` in-memory join: the lookup side is broadcast, but only
-  when its estimated size is under ``max_broadcast_bytes``; beyond that the
-  join falls back to the shuffle strategy instead of risking executor
-  memory;
+* ``"broadcast"`` in-memory join: the lookup side is broadcast only after
+  one aggregate pass over it has measured an upper bound of its in-memory
+  size under ``max_bytes``; beyond that (or when the planner's estimate is
+  already far above it) the join falls back to the shuffle strategy instead
+  of risking executor memory;
 * ``"shuffle"``   reduce-side join: both sides are hash-partitioned on the
   key and merged (sort-merge join hint).
 
@@ -34,9 +35,25 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """An upper bound of ``df``'s in-memory row size, measured in one pass.
+
+    Each row is counted at 8 bytes of header plus 16 per column, plus the
+    length of its JSON text, which covers every string, array and nested
+    value it holds.
+    """
+    per_row = 8 + 16 * len(df.columns)
+    text = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(text).alias("text")).first()
+    return int(row["n"] * per_row + (row["text"] or 0))
+
+
 def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
-    size = estimated_bytes(df)
-    return size is not None and size <= max_bytes
+    """True only when the measured size of ``df`` is at most ``max_bytes``."""
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate > 100 * max_bytes:
+        return False
+    return measured_bytes(df) <= max_bytes
 
 
 def with_strategy(

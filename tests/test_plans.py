@@ -94,3 +94,16 @@ def test_event_scans_read_only_needed_columns(spark, tables_dir):
     assert "ReadSchema: struct<event_id:bigint,user_id:bigint,friend_id:bigint,action:string,event_time:timestamp_ntz,ingest_time:timestamp_ntz>" in text
     text = plan(graph.degree_histogram(spark, tables_dir))
     assert "ReadSchema: struct<line:string>" in text
+
+
+def test_broadcast_strategy_falls_back_beyond_the_limit(spark, tables_dir):
+    from friendgraph.operators.joins import measured_bytes, with_strategy
+    from friendgraph.plans import inputs
+
+    prof = inputs.profiles(spark, tables_dir)
+    assert measured_bytes(prof) > 0
+    tiny_limit = plan(
+        inputs.adjacency(spark, tables_dir)
+        .join(with_strategy(prof.withColumnRenamed("line_id", "pl"), "broadcast", max_bytes=1), "user_id")
+    )
+    assert "SortMergeJoin" in tiny_limit
