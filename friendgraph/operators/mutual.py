@@ -171,15 +171,28 @@ def mutual_friends_selected(adjacency: DataFrame, requests: DataFrame) -> DataFr
     a request naming one user twice, or two users who are not adjacent,
     gives no row.
     """
-    wanted = (
+    asked = (
         requests.where(F.col("user_a").isNotNull() & F.col("user_b").isNotNull())
         .where(F.col("user_a") != F.col("user_b"))
         .select(
             F.least("user_a", "user_b").alias("user_a"), F.greatest("user_a", "user_b").alias("user_b")
         )
         .distinct()
-        .join(listed_pairs(adjacency).select("user_a", "user_b"), ["user_a", "user_b"], "left_semi")
     )
+    # A pair is adjacent when either user lists the other: probe both directions
+    # against the listings instead of building every adjacent pair.
+    probes = asked.select(
+        "user_a",
+        "user_b",
+        F.explode(
+            F.array(
+                F.struct(F.col("user_a").alias("t"), F.col("user_b").alias("f")),
+                F.struct(F.col("user_b").alias("t"), F.col("user_a").alias("f")),
+            )
+        ).alias("p"),
+    ).select("user_a", "user_b", "p.t", "p.f")
+    listings = friend_edges(adjacency).select(F.col("user_id").alias("t"), F.col("friend_id").alias("f"))
+    wanted = probes.join(listings, ["t", "f"], "left_semi").select("user_a", "user_b").distinct()
     return mutual_for_requests(adjacency, wanted)
 
 
