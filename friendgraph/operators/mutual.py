@@ -60,13 +60,17 @@ def mutual_contributions(adjacency: DataFrame) -> DataFrame:
     return t.select(F.explode(contributions).alias("c")).select("c.user_a", "c.user_b", "c.m")
 
 
-def mutual_friends(adjacency: DataFrame, keep_empty: bool = False) -> DataFrame:
+def mutual_friends(adjacency: DataFrame, keep_empty: bool = False, legacy: bool = False) -> DataFrame:
     """Shared friends of every adjacent pair: ``user_a < user_b, mutual``.
 
     A pair is adjacent when either user lists the other; ``mutual`` holds the
     ids found in both users' lists (a self-listed user counts as its own
     friend). Pairs sharing nobody are dropped unless ``keep_empty``.
+    ``legacy=True`` gives the original script's answers instead (see
+    :func:`mutual_friends_legacy`).
     """
+    if legacy:
+        return mutual_friends_legacy(adjacency)
     rows = mutual_contributions(adjacency)
     if not keep_empty:
         rows = rows.where(F.size("m") > 0)

@@ -147,12 +147,17 @@ def mutual_friend_profiles_adjacent(
     return _collect_details(found.select("user_a", "user_b", "d"))
 
 
+def profiles_for(profiles: DataFrame, ids: DataFrame, strategy: str = "auto") -> DataFrame:
+    """Profile rows whose ``user_id`` is in ``ids`` (a semi join; rows kept as they are)."""
+    return lookup_join(profiles, ids.select("user_id"), "user_id", "left_semi", strategy).select(*profiles.columns)
+
+
 def profiles_of_friends(
     adjacency: DataFrame, profiles: DataFrame, user_id: int, strategy: str = "auto"
 ) -> DataFrame:
     """Every profile row of one user's listed friends (semi join)."""
     ids = friends_of(adjacency, user_id).select(F.col("friend_id").alias("user_id"))
-    return lookup_join(profiles, ids, "user_id", "left_semi", strategy).select(*profiles.columns)
+    return profiles_for(profiles, ids, strategy)
 
 
 def edges_with_friend_profiles(adjacency: DataFrame, profiles: DataFrame, strategy: str = "auto") -> DataFrame:

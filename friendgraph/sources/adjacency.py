@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.functions.ids import is_id
+from friendgraph.sources.tables import read_text_lines
 
 BLANK = "blank"
 FIELD_COUNT = "field_count"
@@ -127,3 +128,8 @@ def format_adjacency_lines(adjacency: DataFrame) -> DataFrame:
     return adjacency.select(
         F.concat(F.col("user_id").cast("string"), F.lit("\t"), F.array_join(ids, ",")).alias("value")
     )
+
+
+def read_adjacency(spark, path: str, strict: bool = False) -> DataFrame:
+    """Read friend-list export text files under ``path`` into an adjacency table."""
+    return parse_adjacency(read_text_lines(spark, path), strict=strict)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from friendgraph.functions.dates import parse_mdy
 from friendgraph.functions.ids import is_id
+from friendgraph.sources.tables import read_text_lines
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_USER = "bad_user"
@@ -89,3 +90,9 @@ def profile_rejects(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("line_id", "file_name", "line", "reason")
     )
+
+
+def read_profiles(spark, path: str, strict: bool = False, cache: bool = False) -> DataFrame:
+    """Read profile export text files under ``path``; ``cache`` keeps them for reuse."""
+    parsed = parse_profiles(read_text_lines(spark, path), strict=strict)
+    return parsed.cache() if cache else parsed
