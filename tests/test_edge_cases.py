@@ -212,3 +212,47 @@ def test_adjacency_text_round_trip(spark, adj):
     assert adjacency_rejects(
         text.select(F.lit(0).cast("bigint").alias("line_id"), F.lit("t").alias("file_name"), F.col("value").alias("line"))
     ).count() == 0
+
+
+SAMPLE_GRAPH = [
+    "0\t1,5,20",
+    "1\t0,5,20,28193,29826",
+    "5\t0,1",
+    "20\t0,1,28193",
+    "6222\t19263,19272,19280,19281,19282",
+    "6245\t28041,28056",
+    "19263\t6222,19272",
+    "19272\t6222,19263,19280,19281,19282",
+    "19280\t6222,19272",
+    "19281\t6222,19272",
+    "19282\t6222,19272",
+    "28041\t6245,28054,28056,28061",
+    "28054\t28041,28056",
+    "28056\t6245,28041,28054,28061",
+    "28061\t28041,28056",
+    "28193\t1,20",
+    "29826\t1",
+]
+
+SAMPLE_ANSWERS = {
+    (0, 1): [5, 20],
+    (1, 29826): [],
+    (20, 28193): [1],
+    (6222, 19272): [19263, 19280, 19281, 19282],
+    (28041, 28056): [6245, 28054, 28061],
+}
+
+
+def test_sample_pairs_give_the_original_answers(spark):
+    adj = parse_adjacency(lines(spark, SAMPLE_GRAPH))
+    reqs = spark.createDataFrame(list(SAMPLE_ANSWERS) + [(5, 20)], "user_a bigint, user_b bigint")
+    selected = as_dict(mutual.mutual_friends_selected(adj, reqs))
+    assert selected == SAMPLE_ANSWERS
+    between = as_dict(mutual.mutual_friends_between(adj, reqs))
+    assert between == {**SAMPLE_ANSWERS, (5, 20): [0, 1]}
+    every = as_dict(mutual.mutual_friends(adj))
+    assert {k: v for k, v in every.items() if k in SAMPLE_ANSWERS} == {
+        k: v for k, v in SAMPLE_ANSWERS.items() if v
+    }
+    report_lines = {r.value for r in report.format_pairs(mutual.mutual_friends_selected(adj, reqs)).collect()}
+    assert "(1,29826)   " in report_lines and "(0,1)   5,20" in report_lines
