@@ -14,9 +14,14 @@ def _ids(col: str) -> Column:
     return F.array_join(F.transform(F.col(col), lambda x: x.cast("string")), ",")
 
 
-def format_pairs(df: DataFrame) -> DataFrame:
-    """``(a,b)   f1,f2``: pair in parentheses, three spaces, the shared ids."""
+def format_pairs(df: DataFrame, keep_keys: bool = False) -> DataFrame:
+    """``(a,b)   f1,f2``: pair in parentheses, three spaces, the shared ids.
+
+    ``keep_keys`` also keeps ``user_a, user_b`` (for ordered writing).
+    """
+    keys = ["user_a", "user_b"] if keep_keys else []
     return df.select(
+        *keys,
         F.concat(
             F.lit("("),
             F.col("user_a").cast("string"),
@@ -57,9 +62,11 @@ def format_profiles(df: DataFrame) -> DataFrame:
     )
 
 
-def format_top(df: DataFrame) -> DataFrame:
+def format_top(df: DataFrame, keep_keys: bool = False) -> DataFrame:
     """``(id,(street,city,state),86.0)``: the age as a whole number plus ``.0``."""
+    keys = ["user_id"] if keep_keys else []
     return df.select(
+        *keys,
         F.concat(
             F.lit("("),
             F.col("user_id").cast("string"),

@@ -58,6 +58,9 @@ def friendship_pairs(adjacency: DataFrame) -> DataFrame:
     return listed_pairs(adjacency).select("user_a", "user_b")
 
 
+friend_pairs = friendship_pairs
+
+
 def symmetric_pairs(adjacency: DataFrame) -> DataFrame:
     """Adjacent pairs of the repaired graph, flagged as listed both ways."""
     return friendship_pairs(adjacency).select(

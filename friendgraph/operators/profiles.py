@@ -80,11 +80,15 @@ def top_by_oldest_friend(
     join, so a winner without a profile shortens the result and a winner
     with several profile rows repeats. Only the k winners are broadcast,
     which bounds the broadcast by k rows; the profile table is not shuffled.
+    Rows come out ordered by user id.
     """
     ranked = oldest_friend_age(adjacency, profiles, as_of, legacy=legacy, strategy=strategy)
     winners = top_k(ranked, [F.desc("max_friend_age"), F.asc("user_id")], k)
-    return profiles.join(F.broadcast(winners), "user_id").select(
-        "user_id", "street", "city", "state", "max_friend_age"
+    # At most k winners times their profile rows remain, so the final sort is tiny.
+    return (
+        profiles.join(F.broadcast(winners), "user_id")
+        .select("user_id", "street", "city", "state", "max_friend_age")
+        .orderBy("user_id")
     )
 
 
