@@ -40,10 +40,10 @@ def age_on(dob: Column, as_of: dt.date) -> Column:
 
 
 def legacy_age_on(dob: Column, as_of: dt.date) -> Column:
-    """Age by the original report's rule, where birthdays count a month late.
+    """Age by the legacy report's rule, where birthdays count a month late.
 
     ``year(as_of) - year(dob) - 1``, plus one when (month(dob), day(dob)) is
-    at or before (month(as_of) - 1, day(as_of)). The original compared a
+    at or before (month(as_of) - 1, day(as_of)). The legacy rule compared a
     one-based birth month with a zero-based calendar month.
     """
     years = F.lit(as_of.year) - F.year(dob) - 1

@@ -1,4 +1,4 @@
-"""Text layouts of the original reports, as column expressions (``value``).
+"""Text layouts of the legacy reports, as column expressions (``value``).
 
 Ids are written in decimal without leading zeros; lists are joined in the
 ascending order the result arrays already carry.

@@ -66,7 +66,7 @@ def mutual_friends(adjacency: DataFrame, keep_empty: bool = False, legacy: bool
     A pair is adjacent when either user lists the other; ``mutual`` holds the
     ids found in both users' lists (a self-listed user counts as its own
     friend). Pairs sharing nobody are dropped unless ``keep_empty``.
-    ``legacy=True`` gives the original script's answers instead (see
+    ``legacy=True`` gives the legacy report's answers instead (see
     :func:`mutual_friends_legacy`).
     """
     if legacy:
@@ -80,7 +80,7 @@ def mutual_friends(adjacency: DataFrame, keep_empty: bool = False, legacy: bool
 
 
 def mutual_friends_legacy(adjacency: DataFrame) -> DataFrame:
-    """The original all-pairs script's answers, quirks included.
+    """The legacy all-pairs report's answers, quirks included, for past comparisons.
 
     Keys are ordered by comparing the ids as decimal strings, so 9 and 10 give
     (10, 9). A pair listed both ways gets the true intersection; a pair listed

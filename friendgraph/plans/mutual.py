@@ -47,7 +47,7 @@ def mutual_friends_adjacent_pairs_with_empty(spark: SparkSession, tables_dir: st
 
 
 def mutual_friends_adjacent_pairs_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original all-pairs answers, quirks included."""
+    """The legacy all-pairs answers, quirks included, for comparison with past reports."""
     return ops.mutual_friends_legacy(inputs.adjacency(spark, tables_dir))
 
 

@@ -29,7 +29,7 @@ def top_users_by_oldest_friend(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def top_users_by_oldest_friend_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same ranking with the original off-by-one-month age rule."""
+    """The same ranking with the legacy off-by-one-month age rule."""
     return ops.top_by_oldest_friend(
         inputs.adjacency(spark, tables_dir),
         inputs.profiles(spark, tables_dir),

@@ -1,4 +1,4 @@
-"""Text-report queries: the result tables rendered in the original line layouts.
+"""Text-report queries: the result tables rendered in the legacy line layouts.
 
 Each function returns the ``value`` lines; :func:`write_reports` writes them
 as text folders.

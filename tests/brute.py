@@ -1,4 +1,4 @@
-"""Plain-Python reference answers over small graphs (collected to the test process)."""
+"""Plain-Python answers over small graphs (collected to the test process)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Hand-written rows for the parsing rules and the original scripts' quirks.
+"""Hand-written rows for the parsing rules and the legacy modes' quirks.
 
 All ids, names, addresses and dates below are made up for the tests.
 """
@@ -243,7 +243,7 @@ SAMPLE_ANSWERS = {
 }
 
 
-def test_sample_pairs_give_the_original_answers(spark):
+def test_sample_pairs_give_the_known_answers(spark):
     adj = parse_adjacency(lines(spark, SAMPLE_GRAPH))
     reqs = spark.createDataFrame(list(SAMPLE_ANSWERS) + [(5, 20)], "user_a bigint, user_b bigint")
     selected = as_dict(mutual.mutual_friends_selected(adj, reqs))
