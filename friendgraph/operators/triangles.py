@@ -90,7 +90,7 @@ _EDGE_FIELDS = ["v", "u_lists_v", "v_lists_u", "u_self", "v_self", "degree_sum"]
 
 
 def _forward_arrays(oriented: DataFrame, directed: bool) -> DataFrame:
-    """Per lower end x: its oriented edges (``out``) and sorted F(x).
+    """Per lower end x: its oriented edges (``out``) and F(x).
 
     With ``directed`` also Out+(x) = forward neighbours x lists and
     In+(x) = forward neighbours listing x.
@@ -98,15 +98,12 @@ def _forward_arrays(oriented: DataFrame, directed: bool) -> DataFrame:
     agg = oriented.groupBy(F.col("u").alias("x")).agg(
         F.collect_list(F.struct(*_EDGE_FIELDS)).alias("out")
     )
-    cols = ["x", "out", F.array_sort(F.transform("out", lambda e: e["v"])).alias("fwd")]
+    # Intersections do not need sorted input; results are sorted once at the end.
+    cols = ["x", "out", F.transform("out", lambda e: e["v"]).alias("fwd")]
     if directed:
         cols += [
-            F.array_sort(F.transform(F.filter("out", lambda e: e["u_lists_v"]), lambda e: e["v"])).alias(
-                "fwd_out"
-            ),
-            F.array_sort(F.transform(F.filter("out", lambda e: e["v_lists_u"]), lambda e: e["v"])).alias(
-                "fwd_in"
-            ),
+            F.transform(F.filter("out", lambda e: e["u_lists_v"]), lambda e: e["v"]).alias("fwd_out"),
+            F.transform(F.filter("out", lambda e: e["v_lists_u"]), lambda e: e["v"]).alias("fwd_in"),
         ]
     return agg.select(*cols)
 
