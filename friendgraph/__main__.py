@@ -1,11 +1,12 @@
 """Command line: run a job or write a query's result.
 
-    spark-submit -m friendgraph query mutual_friends_adjacent_pairs --tables DIR --out DIR
+    python -m friendgraph query mutual_friends_adjacent_pairs --tables DIR --out DIR
     python -m friendgraph job load-adjacency --tables DIR --out DIR [--strict]
 
 ``query NAME`` writes the named query's result as a Parquet table under
-``--out``; ``job NAME`` runs one of the writing jobs. The session comes from
-``spark-submit`` (or a local one when run with plain Python).
+``--out``; ``job NAME`` runs one of the writing jobs. The session is the active one
+(from ``spark-submit`` when called from a submitted script), or a local
+one when run with plain Python.
 """
 
 from __future__ import annotations
