@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import functools
 import re
+import string
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: A single space between two other characters: no token crosses it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-WORD = re.compile(r"([A-Za-z]+)([.,]*)")
 
 
 class TextEncoder(dict):
@@ -20,43 +20,65 @@ class TextEncoder(dict):
     between single spaces, each with the space before it.
     """
 
-    LIMIT = 500_000
+    LIMIT = 1_000_000
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         normalizer = self.tokenizer.normalizer
         self.normal = normalizer.normalize_str if normalizer else str
-        # What the pre-tokenizer makes of the space before a word.
+        letters = string.ascii_letters
+        self.ascii = next((f for f in (str, str.lower) if f(letters) == self.normal(letters)), self.normal)
+        # What the pre-tokenizer makes of the space before a word, and of letters.
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normal(" a"))[0][0][:-1]
-        self.ends: dict[str, bytes] = {"": b""}
+        self.letters: dict[str, str] = {}
+        self.others: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
+    def known(self, text: str) -> bytes:
+        """Ids of a short text that comes often, such as the marks after a word."""
+        if text not in self.others:
+            self.others[text] = self.encode(text)
+        return self.others[text]
+
+    def word(self, part: str, space: str) -> bytes:
+        """Ids of a part after ``space``; a word of letters goes straight to the model."""
+        core = part.rstrip(".,")
+        plain = self.ascii(core) if core.isascii() else self.normal(core)
+        if not (core.isalpha() and plain.isalpha()):
+            return self.encode(" " + part if space else part)
+        for c in set(plain) - self.letters.keys():
+            self.letters[c] = self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+        mapped = plain if plain.isascii() else "".join(map(self.letters.__getitem__, plain))
+        ids = np.array([t.id for t in self.tokenizer.model.tokenize(space + mapped)], np.uint32).tobytes()
+        return ids + self.known(part[len(core) :]) if len(core) < len(part) else ids
+
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace() or part[-1].isspace():
             raise ValueError("white space beside a space")
-        if plain := WORD.fullmatch(part):
-            word, end = plain.groups()
-            if end:
-                if end not in self.ends:
-                    self.ends[end] = self.encode(end)
-                ids = self[word] + self.ends[end]
-            else:
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(self.space + self.normal(word))], np.uint32).tobytes()
-        else:
-            ids = self.encode(" " + part)
-        self[part] = ids
+        first, *lines = part.split("\n")
+        if lines and not any(not x or x[0].isspace() or x[-1].isspace() for x in (first, *lines)):
+            # Words around a line break seldom meet again; each is remembered by itself.
+            return self[first] + b"".join(self.line(x) for x in lines)
+        self[part] = ids = self.encode(" " + part) if lines else self.word(part, self.space)
         return ids
 
+    def line(self, part: str) -> bytes:
+        """Ids of a line break and the part after it."""
+        key = "\n" + part
+        if key not in self.others:
+            self.others[key] = self.known("\n") + self.word(part, "")
+        return self.others[key]
+
     def ids(self, text: str | None) -> bytes:
         """Ids of a text, without special tokens; none for a null."""
         if not text:
             return b""
         if len(self) > self.LIMIT:
             self.clear()
-            self.ends = {"": b""}
+            self.others.clear()
         first, *rest = text.split(" ")
         try:
             if not first or first[-1].isspace():
