@@ -65,7 +65,7 @@ def write_token_files(
     def serialized(text: str | None) -> bytes:
         words = encoder(tokenizer)
         ids = words.ids(text) + end
-        return ids if words.tokenizer.get_vocab_size() > 1 << 16 else np.frombuffer(ids, np.uint32).astype(np.uint16).tobytes()
+        return ids if words.width == 4 else np.frombuffer(ids, np.uint32).astype(np.uint16).tobytes()
 
     def sample(texts):
         yield {"part": [serialized(t)[:8192] for t in texts.to_pylist()]}
@@ -74,7 +74,7 @@ def write_token_files(
     dictionary = train_dictionary([r[0] for r in chosen.collect()], dictionary_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 4 if encoder(tokenizer).tokenizer.get_vocab_size() > 1 << 16 else 2
+        width = encoder(tokenizer).width
         compressor = zstandard.ZstdCompressor(level=1, dict_data=_dictionary(dictionary))
         path, out, at, total, index = None, None, HEADER, 0, []
         for batch in batches:

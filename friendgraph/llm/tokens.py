@@ -25,6 +25,8 @@ class TextEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        #: Bytes that hold any id.
+        self.width = 4 if self.tokenizer.get_vocab_size() > 1 << 16 else 2
         normalizer = self.tokenizer.normalizer
         self.normal = normalizer.normalize_str if normalizer else str
         letters = string.ascii_letters
