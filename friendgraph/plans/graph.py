@@ -81,7 +81,7 @@ def triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def local_clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of a user's friend pairs that are friends themselves (degree >= 2)."""
     pairs = _sym_pairs(spark, tables_dir)
-    d = F.col("degree")
+    d = F.col("degree").cast("double")  # a hub's pairs of friends exceed an int
     return (
         tri.triangles_per_user(pairs)
         .join(g.degrees_from_pairs(pairs), "user_id")

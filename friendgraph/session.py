@@ -3,14 +3,12 @@
 Everything a job writes for itself (streaming checkpoints, lineage cuts of
 iterative algorithms, stream output tables) goes under the folder the
 cluster names in ``spark.checkpoint.dir``. That folder must be shared by all
-executors (HDFS, object storage, a network file system). Only a session
-running on a ``local`` master without the setting gets a fresh temporary
-folder, as in tests.
+executors (HDFS, object storage, a network file system). Without the setting
+it is a folder in the session's warehouse, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,12 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             configured = None
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="friendgraph-checkpoints-"))
-    else:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 

@@ -86,11 +86,10 @@ def _fail_on_reject(classified: DataFrame) -> DataFrame:
         F.lit("): "),
         F.col("line"),
     )
+    # On the user id, as lines without one are filtered out by it.
     return classified.withColumn(
-        "kept",
-        F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("array<bigint>")).otherwise(
-            F.col("kept")
-        ),
+        "user_id",
+        F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("bigint")).otherwise(F.col("user_id")),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from friendgraph.functions import report
 from friendgraph.operators import mutual, profiles
 from friendgraph.operators.graph import friend_edges, one_sided_friendships, symmetrized_adjacency
+from friendgraph.plans.graph import local_clustering_coefficient
 from friendgraph.sources.adjacency import adjacency_rejects, format_adjacency_lines, parse_adjacency
 from friendgraph.sources.profiles import parse_profiles, profile_rejects
 from friendgraph.sources.tables import FRIEND_LINES_SCHEMA
@@ -94,6 +95,23 @@ def test_ids_allow_leading_zeros_and_reject_everything_else(spark):
     assert got == {1: [2, 3, 7, 8]}
 
 
+@pytest.mark.parametrize("line", ["", "7", "1\t2\t3", "x\t2", "1\t2,x"])
+def test_strict_mode_fails_on_every_reject(spark, line):
+    table = lines(spark, [line, "5\t6"])
+    if adjacency_rejects(table).count():
+        with pytest.raises(Exception, match="unusable friend line"):
+            parse_adjacency(table, strict=True).collect()
+    else:  # a user without friends is no fault
+        assert [r.user_id for r in parse_adjacency(table, strict=True).collect()] == [5]
+
+
+def test_clustering_around_a_hub(spark, scratch_dir):
+    leaves = ",".join(str(i) for i in range(2, 60_002))
+    lines(spark, [f"1\t{leaves}", "2\t3"]).write.parquet(f"{scratch_dir}/friend_lines.parquet")
+    got = {r.user_id: r.coefficient for r in local_clustering_coefficient(spark, scratch_dir).collect()}
+    assert got == {1: pytest.approx(1 / (60_000 * 59_999 / 2)), 2: 1.0, 3: 1.0}
+
+
 def test_strict_mode_fails_on_a_bad_token(spark):
     with pytest.raises(PySparkException):
         parse_adjacency(lines(spark, ["1\t2,x"]), strict=True).collect()
