@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import re
 import string
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -51,10 +52,11 @@ class TextEncoder(dict):
         plain = self.ascii(core) if core.isascii() else self.normal(core)
         if not (core.isalpha() and plain.isalpha()):
             return self.encode(" " + part if space else part)
-        for c in set(plain) - self.letters.keys():
-            self.letters[c] = self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
-        mapped = plain if plain.isascii() else "".join(map(self.letters.__getitem__, plain))
-        ids = np.array([t.id for t in self.tokenizer.model.tokenize(space + mapped)], np.uint32).tobytes()
+        if not plain.isascii():
+            for c in set(plain) - self.letters.keys():
+                self.letters[c] = self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+            plain = "".join(map(self.letters.__getitem__, plain))
+        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(space + plain)]).tobytes()
         return ids + self.known(part[len(core) :]) if len(core) < len(part) else ids
 
     def __missing__(self, part: str) -> bytes:
