@@ -29,6 +29,8 @@ JOBS = {
         spark, inputs.adjacency(spark, a.tables), a.out
     ),
     "clean-events": lambda spark, a: jobs.clean_events_job(spark, a.tables, a.out),
+    "apply-events": lambda spark, a: jobs.apply_events_job(spark, a.stored, a.tables, a.out),
+    "refresh-mutual-friends": lambda spark, a: jobs.refresh_mutual_friends_job(spark, a.stored, a.tables, a.out),
     "stream-ingest-events": lambda spark, a: ingest.ingest_friend_events(spark, a.source, a.out),
     "stream-changes-per-hour": lambda spark, a: hourly.count_changes_per_hour(spark, a.source, a.out),
     "stream-answer-requests": lambda spark, a: requests.answer_pair_requests(
@@ -51,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--tables", required=True, help="folder of the raw Parquet tables")
         p.add_argument("--out", required=True, help="output folder")
     j.add_argument("--source", help="folder of arriving files (streaming jobs)")
+    j.add_argument("--stored", help="earlier version of the table to update (apply-events, refresh-mutual-friends)")
     j.add_argument("--strict", action="store_true", help="fail on the first unusable input row")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"friendgraph-{args.name}").getOrCreate()
@@ -59,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         if args.name.startswith("stream-") and not args.source:
             parser.error("streaming jobs need --source")
+        if args.name in ("apply-events", "refresh-mutual-friends") and not args.stored:
+            parser.error(f"{args.name} needs --stored")
         JOBS[args.name](spark, args)
 
 

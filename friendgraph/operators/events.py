@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.operators.graph import friend_edges, listed_pairs
+from friendgraph.operators.joins import split_join
 
 ADD = "add"
 REMOVE = "remove"
@@ -214,9 +215,9 @@ def shared_friends_at_add(adjacency: DataFrame, clean: DataFrame) -> DataFrame:
     )
     candidates_of = listings.unionByName(partners).distinct()
     sizes = candidates_of.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    sized = adds.join(sizes.select(F.col("x").alias("u"), F.col("n").alias("n_u")), "u", "left").join(
-        sizes.select(F.col("x").alias("v"), F.col("n").alias("n_v")), "v", "left"
-    )
+    sizes_u = sizes.select(F.col("x").alias("u"), F.col("n").alias("n_u"))
+    sizes_v = sizes.select(F.col("x").alias("v"), F.col("n").alias("n_v"))
+    sized = split_join(split_join(adds, sizes_u, "u", "left"), sizes_v, "v", "left")
     u_short = F.coalesce("n_u", F.lit(0)) <= F.coalesce("n_v", F.lit(0))
     probe = sized.select(
         "event_id",

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from friendgraph.operators.joins import split_join
+
 
 def friend_edges(adjacency: DataFrame) -> DataFrame:
     """One row per (user_id, friend_id) listing, self-listings included."""
@@ -127,6 +129,6 @@ def one_sided_friendships(adjacency: DataFrame) -> DataFrame:
         F.when(F.col("a_lists_b"), F.col("user_b")).otherwise(F.col("user_a")).alias("friend_id"),
     )
     have_rows = adjacency.select(F.col("user_id").alias("friend_id"), F.lit(True).alias("has_row"))
-    return one_sided.join(have_rows, "friend_id", "left").select(
+    return split_join(one_sided, have_rows, "friend_id", "left").select(
         "user_id", "friend_id", F.coalesce("has_row", F.lit(False)).alias("friend_has_line")
     )

@@ -8,16 +8,23 @@
 * ``"broadcast"`` in-memory join: the lookup side is broadcast only after
   one aggregate pass over it has measured an upper bound of its in-memory
   size under ``max_bytes``; beyond that (or when the planner's estimate is
-  already far above it) the join falls back to the shuffle strategy instead
+  already far above it) the join warns and uses the shuffle strategy instead
   of risking executor memory;
 * ``"shuffle"``   reduce-side join: both sides are hash-partitioned on the
   key and merged (sort-merge join hint).
 
 All three return the same rows.
+
+:func:`split_join` joins to a lookup that was grouped by the join key. Spark
+would reuse that grouping and send each key's rows to one task, however many
+they are; the function makes it shuffle both sides for the join, which lets
+adaptive execution split hot keys.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,19 +70,34 @@ def with_strategy(
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, got {strategy!r}")
     if strategy == "broadcast":
-        return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else lookup.hint("merge")
+        if fits_broadcast(lookup, max_bytes):
+            return F.broadcast(lookup)
+        warnings.warn(f"lookup side exceeds {max_bytes} bytes: joined by shuffling instead of broadcasting")
+        return lookup.hint("merge")
     if strategy == "shuffle":
         return lookup.hint("merge")
     return lookup
 
 
+def split_join(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``facts.join(lookup, on, how)`` whose hot keys adaptive execution can split.
+
+    The key's hash joins as a second key. It changes no match, but a side that
+    is only partitioned by ``on`` no longer counts as placed for the join.
+    """
+    key_hash = F.hash(F.col(on))
+    left, right = facts.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
+    return left.join(right, [on, "_key_hash"], how).drop("_key_hash")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
-    on: str | list[str],
+    on: str,
     how: str = "inner",
     strategy: str = "auto",
     max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """``facts.join(lookup, on, how)`` with the lookup side placed by ``strategy``."""
-    return facts.join(with_strategy(lookup, strategy, max_bytes), on, how)
+    placed = with_strategy(lookup, strategy, max_bytes)
+    return facts.join(placed, on, how) if strategy == "broadcast" else split_join(facts, placed, on, how)

@@ -8,8 +8,8 @@ Two families of questions:
   degrees.
 * **Requested pairs** (``mutual_for_requests``): each request explodes only
   the shorter of the two friend lists and probes the other user's listings
-  with a semi join on (user, friend). A request naming a celebrity costs
-  the other user's degree, not the celebrity's.
+  with a semi join on (user, friend). Lists of users that nobody asks about
+  are left out before any list is exploded.
 
 ``mutual`` arrays are always distinct, ascending and never null.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.operators.graph import friend_edges, friends_of, listed_pairs, self_listers
+from friendgraph.operators.joins import split_join
 from friendgraph.operators.triangles import triangle_edges
 
 
@@ -91,16 +92,12 @@ def mutual_friends_legacy(adjacency: DataFrame) -> DataFrame:
     two_sided = pairs.where(F.col("a_lists_b") & F.col("b_lists_a")).select("user_a", "user_b")
     both = mutual_friends(adjacency, keep_empty=False).join(two_sided, ["user_a", "user_b"], "left_semi")
     lists = adjacency.select(F.col("user_id").alias("lister"), "friends")
-    one_sided = (
-        pairs.where(F.col("a_lists_b") != F.col("b_lists_a"))
-        .select(
-            "user_a",
-            "user_b",
-            F.when(F.col("a_lists_b"), F.col("user_a")).otherwise(F.col("user_b")).alias("lister"),
-        )
-        .join(lists, "lister")
-        .select("user_a", "user_b", F.col("friends").alias("mutual"))
+    listers = pairs.where(F.col("a_lists_b") != F.col("b_lists_a")).select(
+        "user_a",
+        "user_b",
+        F.when(F.col("a_lists_b"), F.col("user_a")).otherwise(F.col("user_b")).alias("lister"),
     )
+    one_sided = split_join(listers, lists, "lister").select("user_a", "user_b", F.col("friends").alias("mutual"))
     selfs = adjacency.where(F.array_contains("friends", F.col("user_id"))).select(
         F.col("user_id").alias("user_a"), F.col("user_id").alias("user_b"), F.col("friends").alias("mutual")
     )
@@ -122,16 +119,23 @@ def clean_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_lists(adjacency: DataFrame, requests: DataFrame) -> DataFrame:
+    """The friend lists of the users named in ``requests`` (``user_a, user_b``)."""
+    named = requests.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
+    return adjacency.join(named, "user_id", "left_semi")
+
+
 def request_hits(adjacency: DataFrame, requests: DataFrame) -> DataFrame:
     """``user_a, user_b, friend_id``: one row per shared friend of a request.
 
     Only the shorter of the two lists is exploded; each of its ids is kept
     when the other user lists it too (a semi join on (user, friend)).
     """
+    adjacency = requested_lists(adjacency, requests)
     sizes = adjacency.select("user_id", F.size("friends").alias("n"))
     sa = sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("user_id").alias("user_b"), F.col("n").alias("n_b"))
-    sized = requests.join(sa, "user_a", "left").join(sb, "user_b", "left")
+    sized = split_join(split_join(requests, sa, "user_a", "left"), sb, "user_b", "left")
     a_short = F.coalesce("n_a", F.lit(0)) <= F.coalesce("n_b", F.lit(0))
     probe = sized.select(
         "user_a",
@@ -140,7 +144,7 @@ def request_hits(adjacency: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(a_short, F.col("user_b")).otherwise(F.col("user_a")).alias("t"),
     )
     lists = adjacency.select(F.col("user_id").alias("s"), "friends")
-    candidates = probe.join(lists, "s").select("user_a", "user_b", "t", F.explode("friends").alias("f"))
+    candidates = split_join(probe, lists, "s").select("user_a", "user_b", "t", F.explode("friends").alias("f"))
     listings = friend_edges(adjacency).select(F.col("user_id").alias("t"), F.col("friend_id").alias("f"))
     return candidates.join(listings, ["t", "f"], "left_semi").select(
         "user_a", "user_b", F.col("f").alias("friend_id")
@@ -195,7 +199,9 @@ def mutual_friends_selected(adjacency: DataFrame, requests: DataFrame) -> DataFr
             )
         ).alias("p"),
     ).select("user_a", "user_b", "p.t", "p.f")
-    listings = friend_edges(adjacency).select(F.col("user_id").alias("t"), F.col("friend_id").alias("f"))
+    listings = friend_edges(requested_lists(adjacency, asked)).select(
+        F.col("user_id").alias("t"), F.col("friend_id").alias("f")
+    )
     wanted = probes.join(listings, ["t", "f"], "left_semi").select("user_a", "user_b").distinct()
     return mutual_for_requests(adjacency, wanted)
 

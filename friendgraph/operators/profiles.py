@@ -6,8 +6,8 @@ be reduced again (ages, oldest rows), they are reduced per friend id
 *before* the join, so an edge is never multiplied by repeated profiles and
 each shuffle carries at most one row per friend. The join placement follows
 ``strategy`` (see :mod:`friendgraph.operators.joins`). A celebrity friend
-makes a hot join key on the edge side; its lookup side is one row, and
-adaptive execution splits the hot partition of the sort-merge join.
+makes a hot join key on the edge side; both sides are shuffled for the join,
+so adaptive execution can split it.
 """
 
 from __future__ import annotations

@@ -3,12 +3,6 @@
 * Degree quantiles: ``percentile_approx`` (Greenwald-Khanna summaries merged
   across partitions) with a rank error far below one percent.
 * Distinct users per day: HyperLogLog++ (``approx_count_distinct``).
-* Two-hop reach: for every user, the HLL union of its friends' friend-set
-  sketches estimates |∪ N(f)| without listing a single two-hop pair; the
-  user itself and the friends that already share a friend with it (exactly
-  the friends on a triangle with it, known from the forward triangle
-  counts) are subtracted. Sketches stay exact in their sparse (coupon)
-  modes for small sets, so small counts are not blurred.
 """
 
 from __future__ import annotations
@@ -16,14 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.graph import pair_endpoints
-from friendgraph.operators.triangles import shared_neighbour_counts
-
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
-# 2**12 HLL buckets: about 1.6% standard error once a sketch leaves its exact modes.
-HLL_LG_K = 12
-
 
 def degree_quantiles(degrees: DataFrame, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """``q, degree``: a degree some user has, within 1/accuracy in rank."""
@@ -42,23 +30,3 @@ def daily_active_users(clean_events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.to_date("event_time").alias("day"), F.explode(F.array("user_id", "friend_id")).alias("uid")
     )
     return ids.groupBy("day").agg(F.approx_count_distinct("uid", rsd).cast("double").alias("active_estimate"))
-
-
-def friends_of_friends_estimate(pairs: DataFrame) -> DataFrame:
-    """``user_id, reach2_estimate`` for every user of the (symmetric) pairs."""
-    spokes = pair_endpoints(pairs)
-    sketches = spokes.groupBy(F.col("user_id").alias("centre")).agg(
-        F.hll_sketch_agg("friend_id", HLL_LG_K).alias("sketch")
-    )
-    union = (
-        spokes.join(sketches, spokes["friend_id"] == sketches["centre"])
-        .groupBy("user_id")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach_with_friends"))
-    )
-    closed = pair_endpoints(shared_neighbour_counts(pairs).where(F.col("shared") > 0)).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("friends_on_triangles")
-    )
-    est = F.col("reach_with_friends") - 1 - F.coalesce("friends_on_triangles", F.lit(0))
-    return union.join(closed, "user_id", "left").select(
-        "user_id", F.greatest(est, F.lit(0)).cast("double").alias("reach2_estimate")
-    )

@@ -21,10 +21,9 @@ Out+(x) (forward neighbours x lists) and In+(x) (forward neighbours that
 list x), so a triangle can be attributed to the pairs whose endpoints both
 list the third vertex.
 
-Skew: the join on the higher-ranked end is keyed by hubs, which receive
-many oriented edges; each key's lookup row is small (a hub has few
-forward neighbours), and adaptive execution splits the skewed partitions
-of that sort-merge join.
+Skew: the joins are keyed by hubs, which have many edges; each key's lookup
+row is small (a hub has few forward neighbours), and adaptive execution
+splits the hot keys (see :func:`friendgraph.operators.joins.split_join`).
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.operators.graph import pair_endpoints
+from friendgraph.operators.joins import split_join
 
 
 def vertex_degrees(pairs: DataFrame, self_listed: DataFrame | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def oriented_edges(pairs: DataFrame, self_listed: DataFrame | None = None) -> Da
     db = deg.select(
         F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"), F.col("is_self").alias("self_b")
     )
-    p = pairs.join(da, "user_a").join(db, "user_b")
+    p = split_join(split_join(pairs, da, "user_a"), db, "user_b")
     a_low = (F.col("deg_a") < F.col("deg_b")) | (
         (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b"))
     )
@@ -129,7 +129,7 @@ def triangle_edges(
     ).select("u", *[F.col(f"e.{c}").alias(c) for c in _EDGE_FIELDS], *[f"{s}_u" for s in names.values()])
     right = arrays.select(F.col("x").alias("v"), *[F.col(n).alias(f"{s}_v") for n, s in names.items()])
     empty = F.array().cast("array<bigint>")
-    return left.join(right, "v", "left").select(
+    return split_join(left, right, "v", "left").select(
         "u",
         *_EDGE_FIELDS,
         *[f"{s}_u" for s in names.values()],

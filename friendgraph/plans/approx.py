@@ -2,8 +2,8 @@
 
 Where the exact answer is already cheaper than any estimate that meets the
 bound (shared-friend counts and the triangle total both come from the
-forward triangle algorithm, O(m^1.5) however large the hubs are), the exact
-value is returned as the estimate, with zero error.
+forward triangle algorithm, two-hop reach from one that pairs up no hub's
+friends), the exact value is returned as the estimate, with zero error.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_friends_of_friends_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated two-hop reach of every user."""
-    return sketches.friends_of_friends_estimate(symmetric_pairs(inputs.adjacency(spark, tables_dir)))
+    """Two-hop reach of every user (exact, as the estimate)."""
+    return graph.friends_of_friends_counts(spark, tables_dir).select(
+        "user_id", F.col("reach2").cast("double").alias("reach2_estimate")
+    )
 
 
 def approx_mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

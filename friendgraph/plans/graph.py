@@ -107,8 +107,7 @@ def two_hop_mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def friends_of_friends_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users exactly two friendships away, per user."""
-    pairs = _sym_pairs(spark, tables_dir)
-    return twohop.friends_of_friends_counts(pairs, g.degrees_from_pairs(pairs).select("user_id"))
+    return twohop.friends_of_friends_counts(_sym_pairs(spark, tables_dir))
 
 
 def friend_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

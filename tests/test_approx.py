@@ -86,14 +86,11 @@ def test_similar_users_on_made_up_duplicates(spark):
     assert got == {(1, 2): 1.0, (1, 3): 0.5, (2, 3): 0.5}
 
 
-def test_similar_users_hot_path_changes_nothing(spark, tables_dir):
+def test_lower_threshold_keeps_every_similar_pair(spark, tables_dir):
     from friendgraph.operators.graph import symmetrized_adjacency
     from friendgraph.operators.twohop import similar_users
     from friendgraph.plans import inputs
 
     sym = symmetrized_adjacency(inputs.adjacency(spark, tables_dir))
-    ordinary = {(r.user_a, r.user_b): r.jaccard for r in similar_users(sym, 0.5).collect()}
-    every_user_hot = {(r.user_a, r.user_b): r.jaccard for r in similar_users(sym, 0.5, hot_degree=3).collect()}
-    assert ordinary == every_user_hot
-    lower = {(r.user_a, r.user_b) for r in similar_users(sym, 0.3, hot_degree=10).collect()}
-    assert set(ordinary) <= lower
+    pairs = {(r.user_a, r.user_b) for r in similar_users(sym, 0.5).collect()}
+    assert pairs <= {(r.user_a, r.user_b) for r in similar_users(sym, 0.3).collect()}

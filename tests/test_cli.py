@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from friendgraph.__main__ import main
-from friendgraph.plans import mutual
+from friendgraph.plans import events, mutual
 from tests.conftest import data_root, spark_rows
 
 
@@ -17,3 +17,16 @@ def test_query_and_job_from_the_command_line(spark, scratch_dir):
     main(["job", "load-adjacency", "--tables", tables, "--out", f"{scratch_dir}/load"])
     assert spark.read.parquet(f"{scratch_dir}/load/adjacency").count() > 0
     assert os.path.isdir(f"{scratch_dir}/load/adjacency_rejects")
+
+
+def test_stored_tables_take_in_the_change_log(spark, scratch_dir):
+    tables = os.path.join(data_root(), "odd")
+    main(["job", "load-adjacency", "--tables", tables, "--out", f"{scratch_dir}/load"])
+    main(["job", "apply-events", "--tables", tables, "--stored", f"{scratch_dir}/load/adjacency", "--out", f"{scratch_dir}/lists"])
+    assert spark_rows(spark.read.parquet(f"{scratch_dir}/lists")) == spark_rows(events.apply_friend_events(spark, tables))
+    main(["query", "mutual_friends_adjacent_pairs", "--tables", tables, "--out", f"{scratch_dir}/v0"])
+    expected = spark_rows(events.mutual_friends_after_events(spark, tables))
+    for version in (1, 2):  # merging the same log again changes nothing
+        stored, out = f"{scratch_dir}/v{version - 1}", f"{scratch_dir}/v{version}"
+        main(["job", "refresh-mutual-friends", "--tables", tables, "--stored", stored, "--out", out])
+        assert spark_rows(spark.read.parquet(out)) == expected
