@@ -30,6 +30,7 @@ QUERIES = {
     "oldest_friend_details": profiles.oldest_friend_details,
     "repeated_profile_ids": profiles.repeated_profile_ids,
     "friends_missing_profiles": profiles.friends_missing_profiles,
+    "friend_birthday_reminders": profiles.friend_birthday_reminders,
     "mutual_friends_report": reports.mutual_friends_report,
     "listed_pairs_report": reports.listed_pairs_report,
     "between_users_report": reports.between_users_report,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.functions.dates import age_on, legacy_age_on
-from friendgraph.operators.graph import friend_edges, friends_of
+from friendgraph.operators.graph import friend_edges, friends_of, friendship_pairs, pair_endpoints
 from friendgraph.operators.joins import lookup_join
 from friendgraph.operators.mutual import clean_requests, mutual_contributions, request_hits
 from friendgraph.operators.topk import top_k, top_k_per_group
@@ -221,3 +221,32 @@ def friends_missing_profiles(adjacency: DataFrame, profiles: DataFrame) -> DataF
         .agg(F.sum("listed_by").alias("listed_by"), F.bool_or("has_line").alias("has_line"))
     )
     return users.join(profiles.select("user_id"), "user_id", "left_anti")
+
+
+def friend_birthday_reminders(
+    adjacency: DataFrame, profiles: DataFrame, as_of: dt.date, days: int = 7
+) -> DataFrame:
+    """``user_id, friend_id, name, birthday, turns``: friends' birthdays in ``days`` (at most a year) from ``as_of``.
+
+    Either side listing makes a friendship. Someone born on 29 February has
+    their birthday on 1 March of a common year. Births themselves are no
+    birthdays, and exact copies of a profile remind once.
+    """
+    dob = F.col("dob")
+    turns = age_on(dob, as_of + dt.timedelta(days=days - 1))
+    that_year = F.add_months(dob, 12 * F.col("turns"))  # 28 February for a leap day in a common year
+    birthdays = (
+        profiles.where(turns > age_on(dob, as_of - dt.timedelta(days=1)))
+        .withColumn("turns", turns)
+        .where(F.col("turns") >= 1)
+        .select(
+            F.col("user_id").alias("friend_id"),
+            "name",
+            F.date_add(that_year, F.dayofmonth(dob) - F.dayofmonth(that_year)).alias("birthday"),
+            "turns",
+        )
+        .distinct()
+    )
+    return lookup_join(pair_endpoints(friendship_pairs(adjacency)), birthdays, "friend_id").select(
+        "user_id", "friend_id", "name", "birthday", "turns"
+    )

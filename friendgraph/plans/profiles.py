@@ -106,6 +106,13 @@ def friends_missing_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def friend_birthday_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friends with a birthday in the coming week, for every user."""
+    return ops.friend_birthday_reminders(
+        inputs.adjacency(spark, tables_dir), inputs.profiles(spark, tables_dir), inputs.AS_OF
+    )
+
+
 _M, _D, _Y = inputs.AS_OF.month, inputs.AS_OF.day, inputs.AS_OF.year
 
 _AGES_SQL = inputs.PARSED_INPUTS_SQL + f"""
@@ -202,3 +209,17 @@ SELECT g.user_id,
        g.user_id IN (SELECT user_id FROM adjacency) AS has_line
 FROM graph_users g WHERE g.user_id NOT IN (SELECT user_id FROM profiles)
 """
+
+FRIEND_BIRTHDAY_REMINDERS_SQL = inputs.PARSED_INPUTS_SQL + f"""
+, friendships AS (
+  SELECT user_id, friend_id FROM listings WHERE user_id <> friend_id
+  UNION SELECT friend_id, user_id FROM listings WHERE user_id <> friend_id
+), week AS (
+  SELECT CAST(DATE '{inputs.AS_OF}' + CAST(i AS INTEGER) AS DATE) AS birthday FROM range(7) r(i)
+)
+SELECT DISTINCT f.user_id, f.friend_id, p.name, w.birthday,
+       CAST(year(w.birthday) - year(p.dob) AS INTEGER) AS turns
+FROM friendships f JOIN profiles p ON p.user_id = f.friend_id
+JOIN week w ON strftime(w.birthday, '%m-%d') = strftime(p.dob, '%m-%d')
+WHERE year(w.birthday) > year(p.dob)
+"""
