@@ -31,6 +31,7 @@ QUERIES = {
     "repeated_profile_ids": profiles.repeated_profile_ids,
     "friends_missing_profiles": profiles.friends_missing_profiles,
     "friend_birthday_reminders": profiles.friend_birthday_reminders,
+    "friendships_between_states": profiles.friendships_between_states,
     "mutual_friends_report": reports.mutual_friends_report,
     "listed_pairs_report": reports.listed_pairs_report,
     "between_users_report": reports.between_users_report,
@@ -56,6 +57,7 @@ QUERIES = {
     "friend_event_rejects": events.friend_event_rejects,
     "apply_friend_events": events.apply_friend_events,
     "friendship_net_changes": events.friendship_net_changes,
+    "friendship_periods": events.friendship_periods,
     "mutual_friends_after_events": events.mutual_friends_after_events,
     "late_friend_events": events.late_friend_events,
     "friend_activity_by_user": events.friend_activity_by_user,
@@ -70,6 +72,7 @@ QUERIES = {
     "degrees_of_separation": algorithms.degrees_of_separation,
     "k_core_numbers": algorithms.k_core_numbers,
     "friend_communities": algorithms.friend_communities,
+    "user_influence": algorithms.user_influence,
     "friendship_link_prediction": algorithms.friendship_link_prediction,
     "approx_degree_quantiles": approx.approx_degree_quantiles,
     "approx_daily_active_users": approx.approx_daily_active_users,

@@ -9,10 +9,10 @@ order never matters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from friendgraph.operators.graph import friend_edges, listed_pairs
+from friendgraph.operators.graph import friend_edges, friendship_pairs, listed_pairs
 from friendgraph.operators.joins import split_join
 
 ADD = "add"
@@ -168,6 +168,36 @@ def friendship_net_changes(adjacency: DataFrame, events: DataFrame) -> DataFrame
     )
 
 
+def friendship_periods(adjacency: DataFrame, clean: DataFrame) -> DataFrame:
+    """``user_a < user_b, started_at, ended_at``: every unbroken period of friendship.
+
+    ``started_at`` is null for friendships of the snapshot, ``ended_at`` for
+    those that last to the end of the log. Of a pair's events at one moment,
+    that with the largest id counts. The table answers who were friends at any
+    moment t: periods with ``started_at`` null or <= t and ``ended_at`` null or > t.
+    """
+    snapshot = friendship_pairs(adjacency).select(
+        "user_a", "user_b", F.lit(None).cast("timestamp_ntz").alias("event_time"), F.lit(ADD).alias("action")
+    )
+    moments = (
+        clean.groupBy(
+            F.least("user_id", "friend_id").alias("user_a"),
+            F.greatest("user_id", "friend_id").alias("user_b"),
+            "event_time",
+        )
+        .agg(F.max_by("action", "event_id").alias("action"))
+    )
+    # The snapshot's null time sorts first.
+    w = Window.partitionBy("user_a", "user_b").orderBy("event_time")
+    before = F.coalesce(F.lag("action").over(w), F.lit(REMOVE))
+    changes = snapshot.unionByName(moments).withColumn("before", before).where(F.col("action") != F.col("before"))
+    return (
+        changes.withColumn("ended_at", F.lead("event_time").over(w))
+        .where(F.col("action") == ADD)
+        .select("user_a", "user_b", F.col("event_time").alias("started_at"), "ended_at")
+    )
+
+
 def late_friend_events(clean: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Events first ingested more than ``threshold_seconds`` after they happened."""
     delay = F.expr("timestampdiff(MICROSECOND, event_time, first_ingest_time)") / F.lit(1_000_000.0)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from friendgraph.functions.dates import age_on, legacy_age_on
 from friendgraph.operators.graph import friend_edges, friends_of, friendship_pairs, pair_endpoints
-from friendgraph.operators.joins import lookup_join
+from friendgraph.operators.joins import lookup_join, split_join
 from friendgraph.operators.mutual import clean_requests, mutual_contributions, request_hits
 from friendgraph.operators.topk import top_k, top_k_per_group
 
@@ -250,3 +250,28 @@ def friend_birthday_reminders(
     return lookup_join(pair_endpoints(friendship_pairs(adjacency)), birthdays, "friend_id").select(
         "user_id", "friend_id", "name", "birthday", "turns"
     )
+
+
+def friendships_between_states(adjacency: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Friendships that join every two states, and their share of all pairs of users they could join.
+
+    A user belongs to the states of all their profile rows; a friendship
+    counts once for each pair of states it joins. Returns ``state_a <=
+    state_b, friendships, users_a, users_b, connectedness``.
+    """
+    members = profiles.where(F.col("state").isNotNull()).select("user_id", "state").distinct()
+    states = members.groupBy("user_id").agg(F.collect_set("state").alias("states"))
+    users = members.groupBy("state").agg(F.count(F.lit(1)).alias("users"))
+    ends = friendship_pairs(adjacency)
+    for side in ("a", "b"):
+        ends = split_join(ends, states.select(F.col("user_id").alias(f"user_{side}"), F.col("states").alias(f"states_{side}")), f"user_{side}")
+
+    def joined(s):
+        return F.transform("states_b", lambda t: F.struct(F.least(s, t).alias("state_a"), F.greatest(s, t).alias("state_b")))
+
+    ties = ends.select(F.explode(F.array_distinct(F.flatten(F.transform("states_a", joined)))).alias("t"))
+    counted = ties.groupBy("t.state_a", "t.state_b").agg(F.count(F.lit(1)).alias("friendships"))
+    for side in ("a", "b"):
+        counted = counted.join(users.select(F.col("state").alias(f"state_{side}"), F.col("users").alias(f"users_{side}")), f"state_{side}")
+    possible = F.col("users_a").cast("double") * F.col("users_b")
+    return counted.select("state_a", "state_b", "friendships", "users_a", "users_b", (F.col("friendships") / possible).alias("connectedness"))

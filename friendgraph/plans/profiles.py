@@ -113,6 +113,11 @@ def friend_birthday_reminders(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def friendships_between_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the users of every two states are tied by friendship."""
+    return ops.friendships_between_states(inputs.adjacency(spark, tables_dir), inputs.profiles(spark, tables_dir))
+
+
 _M, _D, _Y = inputs.AS_OF.month, inputs.AS_OF.day, inputs.AS_OF.year
 
 _AGES_SQL = inputs.PARSED_INPUTS_SQL + f"""
@@ -223,3 +228,18 @@ FROM friendships f JOIN profiles p ON p.user_id = f.friend_id
 JOIN week w ON strftime(w.birthday, '%m-%d') = strftime(p.dob, '%m-%d')
 WHERE year(w.birthday) > year(p.dob)
 """
+
+FRIENDSHIPS_BETWEEN_STATES_SQL = inputs.PARSED_INPUTS_SQL + """
+, members AS (SELECT DISTINCT user_id, state FROM profiles)
+, users AS (SELECT state, count(*) AS users FROM members GROUP BY state)
+, ties AS (
+  SELECT DISTINCT least(l.user_id, l.friend_id) AS a, greatest(l.user_id, l.friend_id) AS b,
+         least(s.state, t.state) AS state_a, greatest(s.state, t.state) AS state_b
+  FROM listings l JOIN members s ON s.user_id = l.user_id JOIN members t ON t.user_id = l.friend_id
+  WHERE l.user_id <> l.friend_id
+)
+SELECT state_a, state_b, count(*) AS friendships, any_value(u.users) AS users_a, any_value(v.users) AS users_b,
+       count(*) / (any_value(u.users)::DOUBLE * any_value(v.users)) AS connectedness
+FROM ties JOIN users u ON u.state = state_a JOIN users v ON v.state = state_b
+GROUP BY state_a, state_b
+"""
