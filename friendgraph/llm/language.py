@@ -19,6 +19,8 @@ UNKNOWN = "und"
 CLASSES = 64
 #: Letters count for at most so many independent observations, as neighbours depend on each other.
 OBSERVATIONS = 100
+#: Weight, in letters, of a language's letter frequencies after any two characters.
+SMOOTHING = 5
 
 
 def _classes() -> np.ndarray:
@@ -58,35 +60,38 @@ class LanguageModel:
         return out
 
 
-def fit_languages(docs: DataFrame, text: Column, declared: Column, training_rows: int = 20_000, least_share: float = 0.005) -> LanguageModel:
-    """Learn from about ``training_rows`` rows with a declared language, drawn by a hash of their text.
+def fit_languages(docs: DataFrame, text: Column, declared: Column, language_rows: int = 5_000, least_rows: int = 10) -> LanguageModel:
+    """Learn every language that ``least_rows`` rows or more declare, however small their share.
 
-    Languages declared by less than ``least_share`` of them are left out.
+    Each is learnt from about ``language_rows`` of its rows at most, drawn by a
+    hash of their text.
     """
     name = F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})\b", 1))
     rows = docs.select(text.alias("text"), name.alias("language")).where("language <> '' and text is not null")
-    total = rows.count()
-    if total > training_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * training_rows / total))
+    sizes = dict(rows.groupBy("language").count().where(F.col("count") >= least_rows).collect())
+    rows = rows.where(F.col("language").isin(list(sizes)))
+    if large := [x for x, n in sizes.items() if n > language_rows]:
+        shares = F.create_map(*[F.lit(y) for x in large for y in (x, int(1_000_000 * language_rows / sizes[x]))])
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.coalesce(shares[F.col("language")], F.lit(1_000_000)))
 
     def count(texts, names):
         texts, names = texts.to_pylist(), names.to_pylist()
         for language in set(names):
             runs = np.concatenate([letter_runs(t) for t, n in zip(texts, names) if n == language])
             found, counts = np.unique(runs, return_counts=True)
-            # The run -1 counts the documents.
-            yield {"language": [language] * (len(found) + 1), "run": np.append(found, -1), "n": np.append(counts, names.count(language))}
+            yield {"language": [language] * len(found), "run": found, "n": counts}
 
     counts = saved(map_arrow(rows, count, "language string, run int, n long").groupBy("language", "run").agg(F.sum("n").alias("n")), "letter-counts")
-    sizes = dict(counts.where("run = -1").select("language", "n").collect())
-    languages = sorted(x for x, n in sizes.items() if n >= least_share * sum(sizes.values()))
+    learnt = dict(list(counts.toPandas().groupby("language")))
+    languages = sorted(learnt)
     logs = np.full((len(languages) + 1, CLASSES**3), -np.log(CLASSES / 2), np.float32)
-    seen = counts.where(F.col("language").isin(languages) & (F.col("run") >= 0)).toPandas()
     for i, language in enumerate(languages):
-        own = seen[seen.language == language]
-        table = np.full(CLASSES**3, 0.02)
-        table[own.run] += own.n
+        table = np.zeros(CLASSES**3)
+        table[learnt[language].run] = learnt[language].n
         table = table.reshape(-1, CLASSES)
+        # What is rare after two characters counts by how common it is in the language, so that a few texts are enough.
+        letters = table.sum(0) + 0.5
+        table = table + SMOOTHING * letters / letters.sum()
         logs[i] = np.log(table / table.sum(1, keepdims=True)).ravel()
     return LanguageModel(languages, logs)
 

@@ -35,6 +35,22 @@ def test_fused_evidence(spark):
     assert identify_language(df.limit(0), model, F.col("text")).count() == 0
 
 
+def test_rare_languages_are_known(spark):
+    rng = random.Random(8)
+    # Made-up texts: Greek and Chinese letters in one of 400 documents each.
+    greek, chinese = ["\u03ba\u03b1\u03b9", "\u03c4\u03bf", "\u03c3\u03b7", "\u03bc\u03b5"], [chr(0x4E00 + 7 * i) for i in range(300)]
+    rare = {0: ("el", lambda: " ".join("".join(rng.choices(greek, k=3)) for _ in range(30))), 1: ("zh", lambda: "".join(rng.choices(chinese, [1 / (i + 1) for i in range(300)], k=120)))}
+    rows = []
+    for i in range(6000):
+        language, text = rare.get(i % 400, ("en", lambda: made_up(rng, "en", 20)))
+        rows.append((i, text(), language))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(df, F.col("text"), F.col("lang"), language_rows=500)
+    assert model.languages == ["el", "en", "zh", "und"]
+    got = identify_language(df, model, F.col("text"), F.col("lang"))
+    assert got.where("language <> lang").count() == 0
+
+
 def test_page_parts(spark):
     page = '<!DOCTYPE html><HTML class="a" lang="de-AT"><script>var t="<p>";</script><!-- x --><p>a<b>b</b></p>'
     df = spark.createDataFrame([(page, "https://me@Host.example:8080/x"), ("<p>", "no address"), (None, None)], "html string, url string")
