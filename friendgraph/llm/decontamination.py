@@ -4,6 +4,10 @@ The items are the index, and every passage of every document is a query. Words
 weigh by BM25, relative to an item's own total, so a passage that holds all of
 an item scores 1. Postings keep the highest weight of each block of items; a
 passage looks into a block only if these can add up to the threshold.
+
+Blocks hold items of similar length, and passages are as long as these need.
+An item's words count only within a stretch of one and a half times its
+length, so words scattered over a long text are no copy.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from friendgraph.llm.common import saved
 
 BLOCK = 8
 INDEX_BYTES = 32_000_000
+#: Passages and blocks of a text up to this number are added up in a plain array.
+DENSE_CELLS = 4_000_000
 FOUND = "array<struct<item_id: {}, first_word: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
@@ -34,6 +40,15 @@ def plain(word: str) -> str:
     return word[start:end].lower()
 
 
+def stretch(words: int) -> tuple[int, int]:
+    """Length of the stretches that are compared with an item of so many words, and the step between their starts.
+
+    A copy with up to a quarter more words than the item lies whole in one of them.
+    """
+    step = max(1, words // 4)
+    return words + words // 4 + step, step
+
+
 class ItemIndex(dict):
     """Inverted index of items; as a dictionary, it gives the term number of a word as written (-1: none)."""
 
@@ -41,15 +56,25 @@ class ItemIndex(dict):
         super().__init__()
         self.least = least
         self.entries = [(key, [w for w in map(plain, q.split()) if w], [w for w in map(plain, a.split()) if w]) for key, q, a in items]
-        self.entries = [x for x in self.entries if x[1] or x[2]]
+        self.entries = sorted((x for x in self.entries if x[1] or x[2]), key=lambda x: len(x[1]) + len(x[2]))
         self.weights = []
         for _, question, answer in self.entries:
             words = question + answer
             norm = k1 * (1 - b + b * len(words) / max(mean, 1))
             own = {w: math.log(1 + (total - frequencies[w] + 0.5) / (frequencies[w] + 0.5)) * words.count(w) * (k1 + 1) / (words.count(w) + norm) for w in set(words)}
             self.weights.append({w: x / sum(own.values()) for w, x in own.items()})
-        # An item lies within two neighbouring spans of the length of the longest item.
-        self.span = max([len(q) + len(a) for _, q, a in self.entries], default=1)
+        # Blocks of a group hold items of up to twice the length of its shortest; a stretch lies within two neighbouring spans of the group.
+        lengths = np.array([len(q) + len(a) for _, q, a in self.entries], np.int64)
+        self.members: list[range] = []
+        self.spans, self.first = [], [0]
+        start = 0
+        while start < len(lengths):
+            end = int(np.searchsorted(lengths, 2 * lengths[start]))
+            self.members += [range(i, min(end, i + BLOCK)) for i in range(start, end, BLOCK)]
+            self.spans.append(stretch(int(lengths[end - 1]))[0])
+            self.first.append(len(self.members))
+            start = end
+        block_of = np.repeat(np.arange(len(self.members)), [len(x) for x in self.members])
         holders = defaultdict(list)
         for i, own in enumerate(self.weights):
             for w in own:
@@ -66,13 +91,13 @@ class ItemIndex(dict):
                 continue
             top = defaultdict(float)
             for i, x in zip(holders[w], weights):
-                top[i // BLOCK] = max(top[i // BLOCK], x)
+                top[block_of[i]] = max(top[block_of[i]], x)
             self.terms[w] = len(self.terms)
             blocks += top.keys()
             highs += top.values()
             starts.append(len(blocks))
         self.starts, self.blocks, self.highs = np.array(starts), np.array(blocks, np.int64), np.array(highs)
-        self.common = np.maximum.reduceat(common, np.arange(0, len(common), BLOCK)) if len(common) else common
+        self.common = np.maximum.reduceat(common, [x.start for x in self.members]) if len(common) else common
 
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
@@ -80,8 +105,8 @@ class ItemIndex(dict):
         self[word] = number = self.terms.get(plain(word), -1)
         return number
 
-    def search(self, text: str | None) -> list[dict]:
-        """Items in a text, each at its best place."""
+    def search(self, text: str | None, least_overlap: float = 0.0) -> list[dict]:
+        """Items of which a stretch of the text holds ``least_overlap`` in order, each at its best place."""
         words = (text or "").split()
         terms = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         at = np.flatnonzero(terms >= 0)
@@ -90,27 +115,60 @@ class ItemIndex(dict):
         first = self.starts[terms[at]]
         counts = self.starts[terms[at] + 1] - first
         posting = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        spans, width = (len(words) - 1) // self.span + 1, len(self.common)
-        cells = np.repeat(at // self.span, counts) * width + self.blocks[posting]
-        sums = np.bincount(cells, self.highs[posting], (spans + 1) * width).reshape(-1, width)
+        places, blocks, highs = np.repeat(at, counts), self.blocks[posting], self.highs[posting]
         found: dict[int, dict] = {}
-        for span, block in np.argwhere(sums[:-1] + sums[1:] + self.common >= self.least - 1e-9):
-            start = int(span) * self.span
-            passage = [plain(w) for w in words[start : start + 2 * self.span]]
-            present = set(passage)
-            for i in range(block * BLOCK, min(len(self.entries), (block + 1) * BLOCK)):
-                score = sum(x for w, x in self.weights[i].items() if w in present)
-                if score >= self.least and (i not in found or score > found[i]["score"] or found[i]["overlap"] < 1):
-                    key, question, answer = self.entries[i]
-                    match = SequenceMatcher(None, question + answer, passage, autojunk=False).get_matching_blocks()
-                    asked = sum(max(0, min(m.a + m.size, len(question)) - m.a) for m in match)
-                    whole = sum(m.size for m in match)
-                    row = {"item_id": key, "first_word": start + match[0].b, "score": score, "overlap": whole / len(question + answer)}
-                    row |= {"question_overlap": asked / len(question) if question else None, "answer_overlap": (whole - asked) / len(answer) if answer else None}
-                    if i not in found or row["overlap"] > found[i]["overlap"]:
-                        found[i] = row
+        for span, low, high in zip(self.spans, self.first, self.first[1:]):
+            own = slice(None) if len(self.spans) == 1 else (blocks >= low) & (blocks < high)
+            for start, block in self._passages(places[own] // span, blocks[own] - low, highs[own], self.common[low:high]):
+                self._compare(words, int(start) * span, span, self.members[low + block], least_overlap, found)
         return list(found.values())
 
+    def _passages(self, spans: np.ndarray, blocks: np.ndarray, highs: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """First span and block of all passages of two spans whose words can add up to the threshold."""
+        if not len(spans):
+            return np.empty((0, 2), np.int64)
+        width = len(common)
+        # A word counts for the passage that starts with its span, and for the one before; row 0 stands before the text.
+        cells = np.concatenate([(spans + 1) * width + blocks, spans * width + blocks])
+        size, names = (int(spans.max()) + 2) * width, None
+        if size > DENSE_CELLS:
+            names, cells = np.unique(cells, return_inverse=True)
+            size = len(names)
+        sums = np.bincount(cells, np.concatenate([highs, highs]), size)
+        likely = np.flatnonzero(sums >= self.least / 2 - 1e-9)
+        cell = likely if names is None else names[likely]
+        keep = (sums[likely] + common[cell % width] >= self.least - 1e-9) & (cell >= width)
+        return np.stack([cell[keep] // width - 1, cell[keep] % width], 1)
+
+    def _compare(self, words: list[str], start: int, span: int, items: range, least_overlap: float, found: dict[int, dict]) -> None:
+        """Compare items with the stretches that begin in a span, and put what is better than before into ``found``."""
+        passage = [plain(w) for w in words[start : start + 2 * span]]
+        present = set(passage)
+        for i in items:
+            weights = self.weights[i]
+            if sum(x for w, x in weights.items() if w in present) < self.least - 1e-9:
+                continue
+            key, question, answer = self.entries[i]
+            whole = question + answer
+            length, step = stretch(len(whole))
+            held = np.cumsum([0, *(w in weights for w in passage)])
+            begins = np.arange(-start % step, min(span, len(passage)), step)
+            most = np.minimum(held[np.minimum(begins + length, len(passage))] - held[begins], len(whole)) / len(whole)
+            for n in np.argsort(-most, kind="stable"):
+                if most[n] < least_overlap or i in found and most[n] <= found[i]["overlap"]:
+                    break
+                part = passage[begins[n] : begins[n] + length]
+                own = set(part)
+                score = sum(x for w, x in weights.items() if w in own)
+                if score < self.least:
+                    continue
+                match = SequenceMatcher(None, whole, part, autojunk=False).get_matching_blocks()
+                size = sum(m.size for m in match)
+                if i not in found or size / len(whole) > found[i]["overlap"]:
+                    asked = sum(max(0, min(m.a + m.size, len(question)) - m.a) for m in match)
+                    found[i] = {"item_id": key, "first_word": start + int(begins[n]) + match[0].b, "score": score, "overlap": size / len(whole)}
+                    found[i] |= {"question_overlap": asked / len(question) if question else None, "answer_overlap": (size - asked) / len(answer) if answer else None}
+
 
 def item_indexes(items: DataFrame, id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None, least_score: float = 0.6) -> list[ItemIndex]:
     """Indexes that together hold all items, each of about ``INDEX_BYTES`` of text, so that each can be sent to every task.
@@ -136,11 +194,11 @@ def item_indexes(items: DataFrame, id_col: str = "item_id", question_col: str =
 
 
 def contaminations(index: ItemIndex, text: str | Column, least_overlap: float = 0.8, id_type: str = "long") -> Column:
-    """Items that a text holds: at least ``least_overlap`` of an item's words, in their order."""
+    """Items that a text holds: at least ``least_overlap`` of an item's words, in their order and close together."""
 
     @F.pandas_udf(FOUND.format(id_type))
     def search(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [x for x in index.search(t) if x["overlap"] >= least_overlap])
+        return texts.map(lambda t: [x for x in index.search(t, least_overlap) if x["overlap"] >= least_overlap])
 
     return search(text)
 
