@@ -19,6 +19,9 @@ from friendgraph.llm.queries import SEQUENCE_TOKENS, benchmark_items, tokenizer_
 from friendgraph.llm.secrets import redact_secrets
 from friendgraph.llm.signature_join import near_duplicates
 
+#: A sequence holds so many documents at most, so that tiny ones don't crowd into a few sequences.
+SEQUENCE_DOCUMENTS = 128
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that are in no known language, or have no letters."""
@@ -47,7 +50,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place of every document's token ids in training sequences."""
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 0, SEQUENCE_TOKENS)
-    return pack_sequences(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return pack_sequences(pieces.drop("ids"), SEQUENCE_TOKENS, max_documents=SEQUENCE_DOCUMENTS)
 
 
 STAGES = [
