@@ -22,7 +22,7 @@ def score_fluency(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    order: int = 2,
+    order: int = 3,
     least_count: int = 2,
     backoff: float = 0.4,
 ) -> DataFrame:

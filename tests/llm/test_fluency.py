@@ -34,5 +34,13 @@ def test_equals_dictionary_version(spark, order):
         assert got[i] == (pytest.approx(want) if want is not None else None)
 
 
+def test_scrambled_pairs_score_lower(spark):
+    # Made-up sentences; the last is made of frequent pairs in an order of its own.
+    texts = ["a b c", "x b d"] * 20 + ["a b d"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_fluency(df).collect()}
+    assert got[0] > got[40] + 0.3
+
+
 def test_empty_table(spark):
     assert score_fluency(spark.createDataFrame([], "doc_id long, text string")).count() == 0
