@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from friendgraph.llm.conversations import format_threads, read_chats, turns_as_replies
 from friendgraph.llm.decontamination import find_contamination, item_indexes
 from friendgraph.llm.fluency import score_fluency
 from friendgraph.llm.language import fit_languages, host_of, identify_language, markup_language, visible_text
+from friendgraph.llm.negatives import hard_negatives
 from friendgraph.llm.packing import pack_sequences, token_pieces
 from friendgraph.llm.secrets import secret_spans
 from friendgraph.llm.signature_join import near_duplicates
@@ -115,3 +117,25 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document, by runs of three words and a similarity of 0.9."""
     return near_duplicates(table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Every conversation as it comes back from its marked-up form, and what of it is under the loss mask."""
+    chats = read_chats(format_threads(*turns_as_replies(conversations)))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chats.select(
+        F.col("thread").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.char_length("answers").cast("long").alias("loss_chars"),
+        F.sha2("answers", 256).alias("loss_sha256"),
+        F.col("chars").alias("formatted_chars"),
+    )
+
+
+def vector_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth vector, in steps of 1/256."""
+    rows = embeddings.select(F.col("vec_id").alias("id"), "label", F.transform("embedding", lambda x: x.cast("double")).alias("x"))
+    finite = rows.where(F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    vectors = finite.select("id", "label", F.transform("x", lambda x: F.floor(256 * x)).alias("vector"))
+    return hard_negatives(vectors.where("id % 50 = 0"), vectors)
