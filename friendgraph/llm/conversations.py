@@ -77,23 +77,23 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     first = one.join(known, ["thread", "up"], "left").select(
         "thread", "message", F.when(F.col("known"), F.col("up")).alias("up"), F.coalesce("score", F.lit(0.0)).alias("score"), F.lit(1).cast("long").alias("depth")
     )
-    # The n-th table links every message to the one 2^n before it and sums up what lies between.
+    # The n-th table links messages to the one 2^n before them and sums up what lies between.
     steps, size = [saved(first, "replies")], one.count()
+    done = steps[0].where("up is null")
     while 2 ** len(steps) <= 2 * size and not steps[-1].where("up is not null").isEmpty():
-        own = steps[-1]
-        next_up = own.select("thread", F.col("message").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further"))
-        joined = own.join(next_up, ["thread", "up"], "left")
-        score, depth = F.col("score") + F.coalesce("more", F.lit(0.0)), F.col("depth") + F.coalesce("further", F.lit(0))
-        steps.append(saved(joined.select("thread", "message", F.col("next").alias("up"), score.alias("score"), depth.alias("depth")), "replies"))
+        own = steps[-1].where("up is not null")
+        before = done.unionByName(own).toDF("thread", "up", "next", "more", "further")
+        score, depth = F.col("score") + F.col("more"), F.col("depth") + F.col("further")
+        joined = own.join(before, ["thread", "up"]).select("thread", "message", F.col("next").alias("up"), score.alias("score"), depth.alias("depth"))
+        steps.append(saved(joined, "replies"))
+        done = done.unionByName(steps[-1].where("up is null"))
     answered = steps[0].select("thread", F.col("up").alias("message"))
-    last = steps[-1].where("up is null").join(answered, ["thread", "message"], "left_anti")
+    last = done.join(answered, ["thread", "message"], "left_anti")
     chosen = top_k_per_group(last, ["thread"], [F.desc("score"), F.desc("depth"), F.asc("message")], branches)
-    places = chosen.select("thread", F.col("rank").alias("branch"), F.col("depth").alias("position"), "message")
+    places = saved(chosen.select("thread", F.col("rank").alias("branch"), F.col("depth").alias("position"), "message"), "places")
     for n in reversed(range(len(steps) - 1)):
-        before = F.struct((F.col("position") - 2**n).alias("position"), F.col("up").alias("message"))
-        both = F.explode(F.array(F.struct("position", "message"), before)).alias("m")
-        up = steps[n].select("thread", "message", "up")
-        places = places.join(up, ["thread", "message"], "left").select("thread", "branch", both).select("thread", "branch", "m.*").where("message is not null")
+        further = places.where(F.col("position") > 2**n).join(steps[n].select("thread", "message", "up"), ["thread", "message"])
+        places = saved(places.unionByName(further.select("thread", "branch", (F.col("position") - 2**n).alias("position"), F.col("up").alias("message"))), "places")
     return places
 
 
