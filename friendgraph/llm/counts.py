@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 8_000_000
-BUCKET_BYTES = 32_000_000
+BLOCK_BYTES = 4_000_000
+BUCKET_BYTES = 16_000_000
 
 
 def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,6 +32,23 @@ def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
+def _pack(values: np.ndarray, first: int, last: int) -> bytes:
+    """Bytes ``first`` to ``last`` of all values, the highest bytes of all before the next ones.
+
+    Sorted values share their high bytes and small ones have none, so these
+    compress to nearly nothing when they lie side by side.
+    """
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, first:last].T.tobytes()
+
+
+def _unpack(packed: list[bytes], first: int, last: int) -> np.ndarray:
+    """All values given to :func:`_pack`, with zeros for the other bytes."""
+    parts = [np.frombuffer(x, np.uint8).reshape(last - first, -1) for x in packed]
+    out = np.zeros((sum(x.shape[1] for x in parts), 8), np.uint8)
+    out[:, first:last] = np.concatenate([np.empty((last - first, 0), np.uint8), *parts], axis=1).T
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
 def with_corpus_counts(
     docs: DataFrame,
     grams: Callable[[str | None], np.ndarray],
@@ -43,8 +60,9 @@ def with_corpus_counts(
 
     ``grams`` gives the n-gram hashes of a text; ``finish`` gets the ids, these
     hashes and their corpus counts, one entry a document. Hashes are compared
-    by their bucket and their low ``key_bytes`` bytes. As buckets grow in
-    number with the corpus, not in size, so does what tells hashes apart.
+    by their bucket and the ``key_bytes`` highest bytes of their place in it. As
+    buckets grow in number with the corpus, not in size, so does what tells
+    hashes apart.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks, buckets = int(size // BLOCK_BYTES + 1), int(size // BUCKET_BYTES + 1)
@@ -54,33 +72,28 @@ def with_corpus_counts(
     def ask(table: pa.Table) -> pa.Table:
         keys, _, counts = _distinct([grams(t) for t in table["text"].to_pylist()])
         ends = np.searchsorted(_buckets(keys, buckets), np.arange(1, buckets + 1))
-        low = keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-        counts = counts.astype(np.uint32)
+        places = keys * np.uint64(buckets)
         parts = [(b, s, e) for b, (s, e) in enumerate(zip([0, *ends], ends)) if e > s]
         return pa.table(
             {
                 "bucket": pa.array([b for b, _, _ in parts], pa.int64()),
                 "block": pa.array([table["block"][0].as_py()] * len(parts), pa.int64()),
-                "keys": pa.array([low[s:e].tobytes() for _, s, e in parts], pa.binary()),
-                "counts": pa.array([counts[s:e].tobytes() for _, s, e in parts], pa.binary()),
+                "keys": pa.array([_pack(places[s:e], 0, key_bytes) for _, s, e in parts], pa.binary()),
+                "counts": pa.array([_pack(counts[s:e], 4, 8) for _, s, e in parts], pa.binary()),
             }
         )
 
     def answer(table: pa.Table) -> pa.Table:
-        low = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(-1, key_bytes)
-        keys = np.zeros((len(low), 8), np.uint8)
-        keys[:, :key_bytes] = low
-        _, at = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        totals = np.bincount(at, counts)[at].astype(np.uint64)
+        _, at = np.unique(_unpack(table["keys"].to_pylist(), 0, key_bytes), return_inverse=True)
+        totals = np.bincount(at, _unpack(table["counts"].to_pylist(), 4, 8))[at]
         ends = np.cumsum([len(k) // key_bytes for k in table["keys"].to_pylist()])
-        found = [x.tobytes() for x in np.split(totals, ends[:-1])]
+        found = [_pack(x, 0, 8) for x in np.split(totals, ends[:-1])]
         return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": pa.array(found, pa.binary())})
 
     def close(table: pa.Table, answers: pa.Table) -> pa.Table:
         hashes = [grams(t) for t in table["text"].to_pylist()]
         _, at, _ = _distinct(hashes)
-        totals = np.frombuffer(b"".join(answers.sort_by("bucket")["totals"].to_pylist()), np.uint64)
+        totals = _unpack(answers.sort_by("bucket")["totals"].to_pylist(), 0, 8)
         counts = np.split(totals[at], np.cumsum([len(h) for h in hashes])[:-1]) if len(hashes) else []
         out = finish(table["id"].to_pylist(), hashes, counts)
         return pa.table([pa.array(out[f.name], f.type) for f in to_arrow_schema(result)], to_arrow_schema(result))

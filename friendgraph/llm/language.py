@@ -9,7 +9,7 @@ by those of the suffix, which are smoothed by those of all documents.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ UNKNOWN = "und"
 CLASSES = 64
 #: Letters count for at most so many independent observations, as neighbours depend on each other.
 OBSERVATIONS = 100
+#: Letters of a text that are weighed at once.
+STRETCH = 100_000
 #: Weight, in letters, of a language's letter frequencies after any two characters.
 SMOOTHING = 5
 
@@ -52,7 +54,8 @@ class LanguageModel:
         runs = letter_runs(text)
         if not len(runs):
             return np.array([-50.0] * (len(self.languages) - 1) + [0.0])
-        out = self.logs[:, runs].sum(1, dtype=float) * min(1.0, OBSERVATIONS / len(runs))
+        out = sum(self.logs[:, runs[i : i + STRETCH]].sum(1, dtype=float) for i in range(0, len(runs), STRETCH))
+        out *= min(1.0, OBSERVATIONS / len(runs))
         name = (declared or "").strip().lower().replace("_", "-").split("-")[0]
         if name in self.languages[:-1]:
             others = len(self.languages) - 1
@@ -60,14 +63,18 @@ class LanguageModel:
         return out
 
 
+def declared_language(declared: Column) -> Column:
+    """Two or three letters that begin a declaration such as ``en-GB``, in lower case; empty without them."""
+    return F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})\b", 1))
+
+
 def fit_languages(docs: DataFrame, text: Column, declared: Column, language_rows: int = 5_000, least_rows: int = 10) -> LanguageModel:
     """Learn every language that ``least_rows`` rows or more declare, however small their share.
 
     Each is learnt from about ``language_rows`` of its rows at most, drawn by a
     hash of their text.
     """
-    name = F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})\b", 1))
-    rows = docs.select(text.alias("text"), name.alias("language")).where("language <> '' and text is not null")
+    rows = docs.select(text.alias("text"), declared_language(declared).alias("language")).where("language <> '' and text is not null")
     sizes = dict(rows.groupBy("language").count().where(F.col("count") >= least_rows).collect())
     rows = rows.where(F.col("language").isin(list(sizes)))
     if large := [x for x, n in sizes.items() if n > language_rows]:
@@ -115,9 +122,10 @@ def identify_language(
     """
     size, null = len(model.languages), F.lit(None).cast("string")
 
-    @F.pandas_udf("array<double>")
-    def evidence(texts: pd.Series, names: pd.Series) -> pd.Series:
-        return pd.Series([model.evidence(t, n, trust) for t, n in zip(texts, names)], dtype=object)
+    @F.arrow_udf("array<double>")
+    def evidence(texts: pa.Array, names: pa.Array) -> pa.Array:
+        # One text at a time: a batch of Python strings would take several times the memory of its Arrow form.
+        return pa.array([model.evidence(t.as_py(), n.as_py(), trust) for t, n in zip(texts, names)], pa.list_(pa.float64()))
 
     host = F.lower(F.coalesce(address_host if address_host is not None else null, F.lit("")))
     known = evidence(text, declared if declared is not None else null)
@@ -138,16 +146,19 @@ def identify_language(
     everything = [x or 0.0 for x in hosts.agg(*totals).first()]
     overall = F.array(*[F.lit((x + 0.1) / (sum(everything) + 0.1 * size)) for x in everything])
     suffixes = hosts.groupBy("suffix").agg(*totals).select("suffix", smoothed(own, overall).alias("suffix_prior"))
-    priors = saved(hosts.join(suffixes, "suffix").select(F.col("host").alias("_host"), smoothed(own, F.col("suffix_prior")).alias("_prior")), "host-priors")
+    priors = saved(hosts.join(suffixes, "suffix").select("host", smoothed(own, F.col("suffix_prior")).alias("prior")), "host-priors")
 
     names = F.array(*[F.lit(x) for x in model.languages])
-    joined = docs.withColumn("_host", host).join(priors, "_host", "left").withColumn("_e", F.zip_with(known, "_prior", lambda e, p: e + F.log(p)))
-    best = F.array_max("_e")
-    return (
-        joined.withColumn("language", F.element_at(names, F.array_position("_e", best).cast("int")))
-        .withColumn("confidence", 1 / F.aggregate("_e", F.lit(0.0), lambda a, x: a + F.exp(x - best)))
-        .drop("_host", "_prior", "_e")
+    kept = [c for c in docs.columns if c not in ("language", "confidence")]
+    nested = docs.select(F.struct(*kept).alias("row"), host.alias("host"), known.alias("e")).join(priors, "host", "left")
+    fused = nested.select("row", F.zip_with("e", "prior", lambda e, p: e + F.log(p)).alias("e"))
+    best = F.array_max("e")
+    chosen = fused.select(
+        "row",
+        F.element_at(names, F.array_position("e", best).cast("int")).alias("language"),
+        (1 / F.aggregate("e", F.lit(0.0), lambda a, x: a + F.exp(x - best))).alias("confidence"),
     )
+    return chosen.select("row.*", chosen["language"], chosen["confidence"])
 
 
 def visible_text(html: str | Column) -> Column:
