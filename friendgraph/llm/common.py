@@ -47,7 +47,7 @@ def map_arrow(df: DataFrame, fn: Callable[..., Iterator[dict]], schema: str) ->
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered for the words seen lately."""
 
-    LIMIT = 400_000
+    LIMIT = 100_000
 
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)

@@ -20,11 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4_000_000
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 8_000_000
 
 
-def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([np.empty(0, np.uint64), *grams]), return_inverse=True, return_counts=True)
+def _joined(grams: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *grams])
 
 
 def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -70,7 +70,7 @@ def with_corpus_counts(
     result = StructType.fromDDL(schema)
 
     def ask(table: pa.Table) -> pa.Table:
-        keys, _, counts = _distinct([grams(t) for t in table["text"].to_pylist()])
+        keys, counts = np.unique(_joined([grams(t) for t in table["text"].to_pylist()]), return_counts=True)
         ends = np.searchsorted(_buckets(keys, buckets), np.arange(1, buckets + 1))
         places = keys * np.uint64(buckets)
         parts = [(b, s, e) for b, (s, e) in enumerate(zip([0, *ends], ends)) if e > s]
@@ -92,7 +92,7 @@ def with_corpus_counts(
 
     def close(table: pa.Table, answers: pa.Table) -> pa.Table:
         hashes = [grams(t) for t in table["text"].to_pylist()]
-        _, at, _ = _distinct(hashes)
+        _, at = np.unique(_joined(hashes), return_inverse=True)
         totals = _unpack(answers.sort_by("bucket")["totals"].to_pylist(), 0, 8)
         counts = np.split(totals[at], np.cumsum([len(h) for h in hashes])[:-1]) if len(hashes) else []
         out = finish(table["id"].to_pylist(), hashes, counts)

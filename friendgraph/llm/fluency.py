@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from friendgraph.llm.common import ngram_hashes, saved, word_hashes
 from friendgraph.llm.counts import with_corpus_counts
 
+#: Of the few million runs of words that are counted together, one in 200,000 shares its key with another.
+KEY_BYTES = 5
+
 
 def _words(grams: int, order: int) -> int:
     """Number of words of a text with so many n-grams of 1 to ``order`` words."""
@@ -64,7 +67,7 @@ def score_fluency(
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    parts = saved(with_corpus_counts(rows, grams, finish, f"id {kind}, n_words long, backed_off long, total double"), "fluency")
+    parts = saved(with_corpus_counts(rows, grams, finish, f"id {kind}, n_words long, backed_off long, total double", KEY_BYTES), "fluency")
     words = parts.agg(F.sum("n_words")).first()[0] or 1
     mean = (F.col("total") - F.col("backed_off") * F.log(F.lit(float(words)))) / F.col("n_words")
     return parts.select(F.col("id").alias(id_col), "n_words", "backed_off", F.when(F.col("n_words") > 0, mean).alias("score"))
