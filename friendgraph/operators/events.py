@@ -187,14 +187,109 @@ def friendship_periods(adjacency: DataFrame, clean: DataFrame) -> DataFrame:
         )
         .agg(F.max_by("action", "event_id").alias("action"))
     )
+    return _unbroken(snapshot.unionByName(moments), ["user_a", "user_b"])
+
+
+def _unbroken(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, started_at, ended_at``: from each ``add`` that changes something to the next ``remove``.
+
+    ``changes`` has ``event_time`` (null for the snapshot) and ``action``.
+    """
     # The snapshot's null time sorts first.
-    w = Window.partitionBy("user_a", "user_b").orderBy("event_time")
+    w = Window.partitionBy(*keys).orderBy("event_time")
     before = F.coalesce(F.lag("action").over(w), F.lit(REMOVE))
-    changes = snapshot.unionByName(moments).withColumn("before", before).where(F.col("action") != F.col("before"))
     return (
-        changes.withColumn("ended_at", F.lead("event_time").over(w))
+        changes.withColumn("before", before)
+        .where(F.col("action") != F.col("before"))
+        .withColumn("ended_at", F.lead("event_time").over(w))
         .where(F.col("action") == ADD)
-        .select("user_a", "user_b", F.col("event_time").alias("started_at"), "ended_at")
+        .select(*keys, F.col("event_time").alias("started_at"), "ended_at")
+    )
+
+
+def listing_periods(adjacency: DataFrame, clean: DataFrame) -> DataFrame:
+    """``user_id, friend_id, started_at, ended_at``: when each user's list held each friend.
+
+    One-sided listings of the snapshot stay one-sided until an event on the
+    two users, and users may list themselves. Times are those of
+    :func:`friendship_periods`.
+    """
+    snapshot = friend_edges(adjacency).select(
+        "user_id", "friend_id", F.lit(None).cast("timestamp_ntz").alias("event_time"), F.lit(ADD).alias("action")
+    )
+    both_ways = clean.unionByName(
+        clean.withColumns({"user_id": F.col("friend_id"), "friend_id": F.col("user_id")})
+    )
+    moments = both_ways.groupBy("user_id", "friend_id", "event_time").agg(F.max_by("action", "event_id").alias("action"))
+    return _unbroken(snapshot.unionByName(moments), ["user_id", "friend_id"])
+
+
+def mutual_friends_at_request(periods: DataFrame, requests: DataFrame) -> DataFrame:
+    """``request_id, user_a, user_b, requested_at, mutual``: whom both users listed when asked.
+
+    ``periods`` are those of :func:`listing_periods`. Each request starts from
+    the user with fewer of them and looks its friends up in the other's, so a
+    hub's list is only read for requests between hubs. Copies of a request are
+    answered once; those that lack a user aren't answered.
+    """
+    asked = requests.where("user_a IS NOT NULL AND user_b IS NOT NULL").dropDuplicates(["request_id"])
+    sizes = periods.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = asked
+    for side in ("a", "b"):
+        own = sizes.select(F.col("user_id").alias(f"user_{side}"), F.col("n").alias(f"n_{side}"))
+        sized = split_join(sized, own, f"user_{side}", "left")
+    a_first = F.coalesce("n_a", F.lit(0)) <= F.coalesce("n_b", F.lit(0))
+    probe = sized.select(
+        "request_id",
+        "requested_at",
+        F.when(a_first, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
+        F.when(a_first, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
+    )
+    listed_then = F.expr(
+        "(started_at IS NULL OR started_at <= requested_at) AND (ended_at IS NULL OR ended_at > requested_at)"
+    )
+    candidates = probe.join(periods, "user_id").where(listed_then).select("request_id", "requested_at", "other", "friend_id")
+    shared = candidates.join(periods.withColumnRenamed("user_id", "other"), ["other", "friend_id"]).where(listed_then)
+    found = shared.groupBy("request_id").agg(F.array_sort(F.collect_list("friend_id")).alias("mutual"))
+    return asked.join(found, "request_id", "left").select(
+        "request_id", "user_a", "user_b", "requested_at", F.coalesce("mutual", F.array().cast("array<bigint>")).alias("mutual")
+    )
+
+
+def friendship_survival_by_state(periods: DataFrame, clean: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of how many new friendships of each state outlast each number of days.
+
+    Takes the ``periods`` of :func:`friendship_periods` that began within the
+    log; those without an end count as lasting to its latest event, without
+    ending there. A period counts once in every state of either user. Returns
+    ``state, days, ended, at_risk, surviving`` for the days on which any ended.
+    """
+    states = (
+        profiles.where(F.col("state").isNotNull()).groupBy("user_id").agg(F.collect_set("state").alias("states"))
+    )
+    lasted = F.expr("timestampdiff(MICROSECOND, started_at, coalesce(ended_at, log_end))") / F.lit(86_400_000_000)
+    new = (
+        periods.where(F.col("started_at").isNotNull())
+        .withColumn("log_end", clean.agg(F.max("event_time")).scalar())
+        .select("user_a", "user_b", F.floor(lasted).cast("int").alias("days"), F.col("ended_at").isNotNull().alias("over"))
+    )
+    for side in ("a", "b"):
+        own = states.select(F.col("user_id").alias(f"user_{side}"), F.col("states").alias(f"states_{side}"))
+        new = split_join(new, own, f"user_{side}", "left")
+    none = F.array().cast("array<string>")
+    every = F.array_union(F.coalesce("states_a", none), F.coalesce("states_b", none))
+    counts = (
+        new.select(F.explode(every).alias("state"), "days", "over")
+        .groupBy("state", "days")
+        .agg(F.count_if("over").alias("ended"), F.count(F.lit(1)).alias("n"))
+    )
+    from_day = Window.partitionBy("state").orderBy(F.desc("days"))
+    to_day = Window.partitionBy("state").orderBy("days")
+    return (
+        counts.withColumn("at_risk", F.sum("n").over(from_day))
+        .where(F.col("ended") > 0)
+        .withColumn("surviving", F.product(1 - F.col("ended") / F.col("at_risk")).over(to_day))
+        .select("state", "days", "ended", "at_risk", "surviving")
     )
 
 
