@@ -256,6 +256,62 @@ def mutual_friends_at_request(periods: DataFrame, requests: DataFrame) -> DataFr
     )
 
 
+def requests_leading_to_friendship(periods: DataFrame, requests: DataFrame, hours: int = 168) -> DataFrame:
+    """``request_id, user_a, user_b, requested_at, became_friends_at`` of requests on users who weren't friends then.
+
+    ``became_friends_at`` is the first start of a friendship of the two within
+    ``hours`` after the request, null without one. ``periods`` are those of
+    :func:`friendship_periods`. Copies of a request are answered once.
+    """
+    asked = requests.where("user_a IS NOT NULL AND user_b IS NOT NULL AND user_a <> user_b").dropDuplicates(["request_id"])
+    pair = [F.least("user_a", "user_b").alias("low"), F.greatest("user_a", "user_b").alias("high")]
+    keyed = asked.select(*pair, "request_id", "user_a", "user_b", "requested_at")
+    friends_then = F.expr(
+        "(started_at IS NULL OR started_at <= requested_at) AND (ended_at IS NULL OR ended_at > requested_at)"
+    )
+    soon = F.expr(f"started_at > requested_at AND started_at <= requested_at + INTERVAL '{hours}' HOUR")
+    known = periods.select(F.col("user_a").alias("low"), F.col("user_b").alias("high"), "started_at", "ended_at", F.lit(True).alias("known"))
+    return (
+        keyed.join(known, ["low", "high"], "left")
+        .groupBy("request_id", "user_a", "user_b", "requested_at")
+        .agg(
+            F.count_if(F.col("known") & friends_then).alias("friends_then"),
+            F.min(F.when(soon, F.col("started_at"))).alias("became_friends_at"),
+        )
+        .where(F.col("friends_then") == 0)
+        .drop("friends_then")
+    )
+
+
+def activity_sessions(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of each user's events, with at most ``gap_minutes`` between one and the next.
+
+    Returns ``user_id, session_start, session_end, adds, removes, friends``.
+    Events of one stretch of ``gap_minutes`` always belong together, so only
+    these stretches are put in order, which are few even for a user with most
+    of all events.
+    """
+    gap = gap_minutes * 60_000_000
+    since = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)")
+    events = clean.select("user_id", "friend_id", "action", "event_time", F.floor(since / gap).alias("stretch"))
+    stretches = events.groupBy("user_id", "stretch").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    before = stretches.withColumn("before", F.lag("last").over(in_order))
+    new = F.coalesce(F.expr(f"timestampdiff(MICROSECOND, before, first) > {gap}"), F.lit(True))
+    starts = before.withColumn("start", F.when(new, F.col("first")))
+    sessions = starts.select("user_id", "stretch", F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
+    return (
+        events.join(sessions, ["user_id", "stretch"])
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("event_time").alias("session_end"),
+            F.count_if(F.col("action") == ADD).alias("adds"),
+            F.count_if(F.col("action") == REMOVE).alias("removes"),
+            F.count_distinct("friend_id").alias("friends"),
+        )
+    )
+
+
 def friendship_survival_by_state(periods: DataFrame, clean: DataFrame, profiles: DataFrame) -> DataFrame:
     """Kaplan-Meier estimate of how many new friendships of each state outlast each number of days.
 
