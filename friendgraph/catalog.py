@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from friendgraph.plans import algorithms, approx, events, graph, loading, mutual, profiles, reports, streams
+from friendgraph.plans import algorithms, approx, events, graph, jobs, loading, mutual, profiles, reports, streams
 
 QUERIES = {
     "load_adjacency": loading.load_adjacency,
@@ -59,6 +59,10 @@ QUERIES = {
     "friendship_net_changes": events.friendship_net_changes,
     "friendship_periods": events.friendship_periods,
     "mutual_friends_after_events": events.mutual_friends_after_events,
+    "mutual_friends_refresh": jobs.mutual_friends_refresh,
+    "mutual_friends_at_request": events.mutual_friends_at_request,
+    "friendship_survival_by_state": events.friendship_survival_by_state,
+    "new_friendship_rate_by_mutual_friends": events.new_friendship_rate_by_mutual_friends,
     "late_friend_events": events.late_friend_events,
     "friend_activity_by_user": events.friend_activity_by_user,
     "new_friend_mutual_friends": events.new_friend_mutual_friends,
@@ -68,6 +72,9 @@ QUERIES = {
     "friend_events_stream_upsert": streams.friend_events_stream_upsert,
     "friendship_changes_per_hour": streams.friendship_changes_per_hour,
     "pair_request_answers_stream": streams.pair_request_answers_stream,
+    "requests_leading_to_friendship": streams.requests_leading_to_friendship,
+    "friend_activity_sessions": streams.friend_activity_sessions,
+    "triangle_counts_refresh": streams.triangle_counts_refresh,
     "connected_components": algorithms.connected_components,
     "degrees_of_separation": algorithms.degrees_of_separation,
     "k_core_numbers": algorithms.k_core_numbers,
