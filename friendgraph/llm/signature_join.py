@@ -23,6 +23,7 @@ from friendgraph.llm.counts import with_corpus_counts
 
 FAN = 8
 BLOCK = 2_000
+ROWS = 500
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -51,7 +52,7 @@ class SignatureTree:
         """Which node pairs may cover two sets that are similar enough."""
         (maps, low, high, spare), (maps2, low2, high2, spare2) = self.levels[level], other.levels[level]
         keep = (100 * high[i] >= percent * low2[j]) & (100 * high2[j] >= percent * low[i])
-        for at in np.array_split(np.flatnonzero(keep), len(keep) * maps.shape[1] // 4_000_000 + 1):
+        for at in np.array_split(np.flatnonzero(keep), len(keep) * maps.shape[1] // 1_000_000 + 1):
             a, b = i[at], j[at]
             overlap = np.bitwise_count(maps[a] & maps2[b]).sum(1, np.int64) + np.minimum(spare[a], spare2[b])
             keep[at] = (100 + percent) * overlap >= percent * (low[a] + low2[b])
@@ -157,7 +158,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = rows.join(member, rows["id"] == member["node"]).select("id", "text", "component", "blocks", "own")
 
     def to_sets(ids, texts, component, blocks, own):
-        yield {"id": ids, "component": component, "blocks": blocks, "own": own, "tokens": [shingles(t, words).tobytes() for t in texts.to_pylist()]}
+        # A few texts at a time: their sets can take more memory than the texts.
+        for part in (slice(i, i + ROWS) for i in range(0, len(ids), ROWS)):
+            tokens = [shingles(t.as_py(), words).tobytes() for t in texts[part]]
+            yield {"id": ids[part], "component": component[part], "blocks": blocks[part], "own": own[part], "tokens": tokens}
 
     placed = map_arrow(members, to_sets, "id long, component long, blocks long, own long, tokens binary")
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
