@@ -97,14 +97,17 @@ def pack_sequences(
     limits = (capacity, max_documents or capacity, max_attention or capacity**2)
     pieces = saved(pieces.drop("sequence_id", "offset"), "pieces")
     groups = pieces.count() // GROUP + 1
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    key = "_group"
+    while key in pieces.columns:
+        key = f"_{key}"
+    dealt = pieces.withColumn(key, F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
 
     def pack(table: pa.Table) -> pa.Table:
-        group = table["_group"][0].as_py()
-        order = [("length", "descending"), *((f.name, "ascending") for f in table.schema if f.name not in ("length", "_group") and not pa.types.is_nested(f.type))]
-        table = table.drop(["_group"]).sort_by(order)
+        group = table[key][0].as_py()
+        order = [("length", "descending"), *((f.name, "ascending") for f in table.schema if f.name not in ("length", key) and not pa.types.is_nested(f.type))]
+        table = table.drop([key]).sort_by(order)
         bins, offsets = best_fit(table["length"].to_numpy().astype(np.int64), limits, weights)
         return table.append_column("sequence_id", pa.array(bins * groups + group)).append_column("offset", pa.array(offsets))
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.groupBy("_group").applyInArrow(pack, schema)
+    return dealt.groupBy(key).applyInArrow(pack, schema)

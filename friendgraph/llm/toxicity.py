@@ -35,7 +35,8 @@ def maximal_segments(scores: list[float], places: list[int], gap: float) -> list
 
     ``scores`` stand at ``places``; every token between them scores ``-gap``.
     """
-    kept: list[tuple[float, float, int, int]] = []  # totals before and after a segment, its ends
+    # Totals before and after a segment, its ends, and the nearest earlier segment that begins lower.
+    kept: list[tuple[float, float, int, int, int]] = []
     total, last = 0.0, -1
     for score, place in zip(scores, places):
         total -= gap * (place - last - 1)
@@ -43,15 +44,16 @@ def maximal_segments(scores: list[float], places: list[int], gap: float) -> list
         if score <= 0:
             continue
         left, right, start = before, total, place
-        while kept:
-            # Join with the nearest earlier segment that begins lower, if it doesn't end higher.
-            at = next((i for i in range(len(kept) - 1, -1, -1) if kept[i][0] < left), None)
-            if at is None or kept[at][1] >= right:
-                break
-            left, start = kept[at][0], kept[at][2]
+        at = len(kept) - 1
+        while at >= 0 and kept[at][0] >= left:
+            at = kept[at][4]
+        # Join with the nearest earlier segment that begins lower, as long as it doesn't end higher.
+        while at >= 0 and kept[at][1] < right:
+            left, _, start, _, lower = kept[at]
             del kept[at:]
-        kept.append((left, right, start, place))
-    return [(right - left, start, end) for left, right, start, end in kept]
+            at = lower
+        kept.append((left, right, start, place, at))
+    return [(right - left, start, end) for left, right, start, end, _ in kept]
 
 
 class ToxicityModel:

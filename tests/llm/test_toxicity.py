@@ -28,6 +28,12 @@ def test_finds_every_maximal_segment():
         assert all(abs(s - sum(values[a : b + 1])) < 1e-9 for s, a, b in got)
 
 
+def test_very_many_segments():
+    # A search through all earlier segments would take hours here.
+    places = list(range(0, 4_000_000, 10))
+    assert len(maximal_segments([0.1] * len(places), places, 0.05)) == len(places)
+
+
 def test_learns_words_and_their_beginnings(spark):
     rng = random.Random(2)
     vocabulary = [f"{a}{b}{c}" for a in ("ta", "re", "mo", "li") for b in ("no", "ka", "su") for c in ("", "ba", "de", "fi")]
