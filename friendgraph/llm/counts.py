@@ -55,6 +55,7 @@ def with_corpus_counts(
     finish: Callable[[list, list[np.ndarray], list[np.ndarray]], Iterator[dict] | dict],
     schema: str,
     key_bytes: int = 6,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Rows that ``finish`` makes of each block of ``docs`` (``id``, ``text``) and its counts.
 
@@ -62,18 +63,20 @@ def with_corpus_counts(
     hashes and their corpus counts, one entry a document. Hashes are compared
     by their bucket and the ``key_bytes`` highest bytes of their place in it. As
     buckets grow in number with the corpus, not in size, so does what tells
-    hashes apart.
+    hashes apart. ``block_bytes`` is the text of a block; smaller blocks take
+    less memory and ask for more totals.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks, buckets = int(size // BLOCK_BYTES + 1), int(size // BUCKET_BYTES + 1)
+    blocks, buckets = int(size // block_bytes + 1), int(size // BUCKET_BYTES + 1)
     blocked = docs.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "text")
     result = StructType.fromDDL(schema)
 
     def ask(table: pa.Table) -> pa.Table:
         keys, counts = np.unique(_joined([grams(t) for t in table["text"].to_pylist()]), return_counts=True)
-        ends = np.searchsorted(_buckets(keys, buckets), np.arange(1, buckets + 1))
+        own = _buckets(keys, buckets)
+        edges = np.flatnonzero(np.diff(own, prepend=buckets, append=buckets)).tolist()
         places = keys * np.uint64(buckets)
-        parts = [(b, s, e) for b, (s, e) in enumerate(zip([0, *ends], ends)) if e > s]
+        parts = [(int(own[s]), s, e) for s, e in zip(edges, edges[1:])]
         return pa.table(
             {
                 "bucket": pa.array([b for b, _, _ in parts], pa.int64()),

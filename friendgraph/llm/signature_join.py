@@ -4,7 +4,9 @@ Documents whose sets are equal form a class, and one of them stands for it.
 Candidates come from a prefix filter: two sets that are similar enough share
 one of their rarest n-grams, by the corpus's own document counts. Documents
 that hang together by such n-grams form a group, and only these groups are
-compared. Each comparison walks two signature trees at once, whose nodes hold
+compared. A large group whose members mostly share nothing, such as a chain of
+texts that quote each other, is compared n-gram by n-gram instead. Each
+comparison walks two signature trees at once, whose nodes hold
 the combined token bitmap and the size range of the sets below them, and
 leaves out pairs of nodes whose greatest possible overlap is too small. Large
 groups are cut into blocks, and every pair of blocks is a task of its own.
@@ -24,6 +26,8 @@ from friendgraph.llm.counts import with_corpus_counts
 FAN = 8
 BLOCK = 2_000
 ROWS = 500
+#: Text counted at a time; all n-grams of a block and their totals are in memory together.
+SMALL_BLOCK_BYTES = 2_000_000
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -117,6 +121,29 @@ def _forest(pairs: np.ndarray, nodes: int) -> list[tuple[int, int]]:
     return kept
 
 
+def comparison_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, places``: the groups in which each node is compared, and into how many blocks each is cut.
+
+    ``shared`` (``id, key``) lists the rare n-grams of the nodes, ``groups``
+    (``node, component``) what hangs together by them. A component is one
+    group, or each of its n-grams is; what copies fewer sets is taken. Either
+    way two nodes that share an n-gram meet.
+    """
+
+    def copies(size):
+        return F.col(size) * F.ceil(F.col(size) / BLOCK)
+
+    sizes = saved(groups.groupBy("component").agg(F.count("*").alias("n")), "sizes")
+    large = groups.join(sizes.where(F.col("n") > BLOCK), "component").withColumnRenamed("node", "id")
+    runs = saved(shared.join(large, "id").groupBy("component", "n", "key").agg(F.count("*").alias("size")).where("size > 1"), "runs")
+    loose = runs.groupBy("component", "n").agg(F.sum(copies("size")).alias("copies")).where(F.col("copies") < copies("n")).select("component")
+    whole = groups.join(sizes, "component").join(loose, "component", "left_anti").select("node", "component", "n")
+    apart = shared.join(runs.join(loose, "component", "left_semi").select("key", "size"), "key").select("id", "key", "size")
+    place = F.struct(F.col("component").alias("group"), F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    # A node has no more places than n-grams, so the list is bounded by its text.
+    return whole.union(apart).groupBy("node").agg(F.collect_list(place).alias("places"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Near-duplicate component of every document.
 
@@ -141,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_shingles long, class binary, keys array<long>"
-    sets = saved(with_corpus_counts(rows, lambda text: shingles(text, words), finish, schema, key_bytes=4), "sets")
+    sets = saved(with_corpus_counts(rows, lambda text: shingles(text, words), finish, schema, key_bytes=4, block_bytes=SMALL_BLOCK_BYTES), "sets")
     known = sets.where("id is not null and n_shingles > 0")
     classes = saved(known.groupBy("class").agg(F.min("id").alias("first")), "classes")
 
@@ -151,29 +178,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = saved(components(shared.join(firsts, "key").select("a", F.col("id").alias("b"))), "groups")
 
     # Block pairs of groups; small groups share a task.
-    sizes = saved(groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "sizes")
     cells = groups.count() // BLOCK + 1
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    member = groups.join(sizes, "component").select("node", "component", "blocks", own.alias("own"))
-    members = rows.join(member, rows["id"] == member["node"]).select("id", "text", "component", "blocks", "own")
+    member = comparison_groups(shared, groups)
+    members = rows.join(member, rows["id"] == member["node"]).select("id", "text", "places")
 
-    def to_sets(ids, texts, component, blocks, own):
+    def to_sets(ids, texts, places):
         # A few texts at a time: their sets can take more memory than the texts.
         for part in (slice(i, i + ROWS) for i in range(0, len(ids), ROWS)):
-            tokens = [shingles(t.as_py(), words).tobytes() for t in texts[part]]
-            yield {"id": ids[part], "component": component[part], "blocks": blocks[part], "own": own[part], "tokens": tokens}
+            yield {"id": ids[part], "places": places[part], "tokens": [shingles(t.as_py(), words).tobytes() for t in texts[part]]}
 
-    placed = map_arrow(members, to_sets, "id long, component long, blocks long, own long, tokens binary")
+    placed = map_arrow(members, to_sets, "id long, places array<struct<group: long, blocks: long>>, tokens binary")
+    placed = placed.select("id", "tokens", F.inline("places")).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     low, high = F.least("own", "other"), F.greatest("own", "other")
-    cell = F.when(F.col("blocks") > 1, F.xxhash64("component", low, high)).otherwise(F.pmod(F.xxhash64("component"), F.lit(cells)))
-    placed = placed.select(cell.alias("cell"), "component", low.alias("low"), high.alias("high"), "own", "id", "tokens")
+    cell = F.when(F.col("blocks") > 1, F.xxhash64("group", low, high)).otherwise(F.pmod(F.xxhash64("group"), F.lit(cells)))
+    placed = placed.select(cell.alias("cell"), "group", low.alias("low"), high.alias("high"), "own", "id", "tokens")
 
     def compare(table: pa.Table) -> pa.Table:
         a, b = [], []
-        table = table.sort_by([("component", "ascending"), ("low", "ascending"), ("high", "ascending"), ("own", "ascending"), ("id", "ascending")])
+        table = table.sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending"), ("own", "ascending"), ("id", "ascending")])
         ids, own = table["id"].to_numpy(), table["own"].to_numpy()
-        keys = np.stack([table[c].to_numpy() for c in ("component", "low", "high")], 1)
+        keys = np.stack([table[c].to_numpy() for c in ("group", "low", "high")], 1)
         tokens = [np.frombuffer(x, np.uint64) for x in table["tokens"].to_pylist()]
         edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(ids)]
         for s, e in zip(edges, edges[1:]):

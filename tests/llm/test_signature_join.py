@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from friendgraph.llm import signature_join
-from friendgraph.llm.signature_join import near_duplicates, similar_pairs
+from friendgraph.llm.signature_join import comparison_groups, near_duplicates, similar_pairs
 
 
 def brute(rows, words, percent):
@@ -62,6 +62,28 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, words, percent):
     assert got == brute(rows, words, percent)
 
 
+def test_chains_are_compared_by_shared_runs(spark, monkeypatch):
+    monkeypatch.setattr(signature_join, "BLOCK", 10)
+    chain = [(i, k) for i in range(300) for k in (i, i + 1)]
+    copies = [(i, k) for i in range(1000, 1040) for k in range(5000, 5030)]
+    shared = spark.createDataFrame(chain + copies, "id long, key long")
+    groups = spark.createDataFrame([(i, 0 if i < 1000 else 1000) for i in {i for i, _ in chain + copies}], "node long, component long")
+    places = {r.node: r.places for r in comparison_groups(shared, groups).collect()}
+    assert len(places) == 340
+    assert all({p.group for p in places[i]} == {i, i + 1} - {0, 300} and {p.blocks for p in places[i]} == {1} for i in range(300))
+    assert all([tuple(p) for p in places[i]] == [(1000, 4)] for i in range(1000, 1040))
+
+
+def test_linked_texts_in_a_chain_are_found(spark, monkeypatch):
+    monkeypatch.setattr(signature_join, "BLOCK", 6)
+    # Made-up texts: each shares half its words with the next; every tenth has a near copy.
+    parts = [" ".join(f"p{i}w{k}" for k in range(30)) for i in range(61)]
+    rows = [(i, f"{parts[i]} {parts[i + 1]}") for i in range(60)]
+    rows += [(100 + i, rows[i][1] + " end") for i in range(0, 60, 10)]
+    got = {r[0]: (r[1], r[2]) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows, 5, 80)
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
