@@ -27,6 +27,8 @@ BLOCK = 8
 INDEX_BYTES = 32_000_000
 #: Passages and blocks of a text up to this number are added up in a plain array.
 DENSE_CELLS = 4_000_000
+#: Words as written whose term a task remembers.
+REMEMBERED_WORDS = 100_000
 FOUND = "array<struct<item_id: {}, first_word: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
@@ -100,7 +102,7 @@ class ItemIndex(dict):
         self.common = np.maximum.reduceat(common, [x.start for x in self.members]) if len(common) else common
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         self[word] = number = self.terms.get(plain(word), -1)
         return number
