@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from friendgraph.operators import accounts
 from friendgraph.operators import profiles as ops
 from friendgraph.plans import inputs
 from friendgraph.plans.mutual import _PAIRS_SQL, _REQUESTS_SQL
+from friendgraph.sources.profiles import classify_profile_lines
+from friendgraph.sources.tables import read_profile_lines, read_table
 
 
 def user_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,3 +247,13 @@ SELECT state_a, state_b, count(*) AS friendships, any_value(u.users) AS users_a,
 FROM ties JOIN users u ON u.state = state_a JOIN users v ON v.state = state_b
 GROUP BY state_a, state_b
 """
+
+
+def signups_by_existing_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-ups by people who already have an account, so that nobody stands in the graph twice."""
+    fields = F.split("line", ",", -1)
+    known = classify_profile_lines(read_profile_lines(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    details = [F.get(fields, i).alias(name) for i, name in enumerate(accounts.TEXTS, 1)]
+    return accounts.existing_accounts(
+        read_table(spark, tables_dir, "signups"), known.select("user_id", *details, F.col("dob").alias("birth_date"))
+    )

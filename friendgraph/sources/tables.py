@@ -43,11 +43,24 @@ FRIEND_EVENTS_SCHEMA = T.StructType(
     ]
 )
 
+SIGNUPS_SCHEMA = T.StructType(
+    [
+        T.StructField("signup_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("street", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("birth_date", T.DateType()),
+    ]
+)
+
 SCHEMAS = {
     "friend_lines": FRIEND_LINES_SCHEMA,
     "profile_lines": PROFILE_LINES_SCHEMA,
     "pair_requests": PAIR_REQUESTS_SCHEMA,
     "friend_events": FRIEND_EVENTS_SCHEMA,
+    "signups": SIGNUPS_SCHEMA,
 }
 
 

@@ -62,3 +62,28 @@ def core_numbers(adj: dict[int, set[int]]) -> dict[int, int]:
                     if degree[v] <= k:
                         peel.append(v)
     return core
+
+
+def truss_numbers(adj: dict[int, set[int]]) -> dict[tuple[int, int], int]:
+    left = {u: set(vs) for u, vs in adj.items()}
+    out, k = {}, 2
+    while pairs := [(u, v) for u in left for v in left[u] if u < v]:
+        weak = [(u, v) for u, v in pairs if len(left[u] & left[v]) <= k - 2]
+        for u, v in weak:
+            out[u, v] = k
+            left[u].discard(v)
+            left[v].discard(u)
+        k += not weak
+    return out
+
+
+def pairs_within(adj: dict[int, set[int]]) -> list[int]:
+    """Number of pairs at most 1, 2, ... hops apart."""
+    at = {}
+    for a in adj:
+        seen, ring, d = {a}, {a}, 0
+        while ring := {y for x in ring for y in adj[x]} - seen:
+            d += 1
+            seen |= ring
+            at[d] = at.get(d, 0) + len(ring)
+    return [sum(at[i] for i in range(1, d + 1)) // 2 for d in sorted(at)]
