@@ -31,6 +31,7 @@ JOBS = {
     "clean-events": lambda spark, a: jobs.clean_events_job(spark, a.tables, a.out),
     "apply-events": lambda spark, a: jobs.apply_events_job(spark, a.stored, a.tables, a.out),
     "refresh-mutual-friends": lambda spark, a: jobs.refresh_mutual_friends_job(spark, a.stored, a.tables, a.out),
+    "erase-users": lambda spark, a: jobs.erase_users_job(spark, a.tables, a.out),
     "stream-ingest-events": lambda spark, a: ingest.ingest_friend_events(spark, a.source, a.out),
     "stream-changes-per-hour": lambda spark, a: hourly.count_changes_per_hour(spark, a.source, a.out),
     "stream-answer-requests": lambda spark, a: requests.answer_pair_requests(

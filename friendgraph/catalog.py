@@ -32,6 +32,7 @@ QUERIES = {
     "friends_missing_profiles": profiles.friends_missing_profiles,
     "friend_birthday_reminders": profiles.friend_birthday_reminders,
     "friendships_between_states": profiles.friendships_between_states,
+    "signups_by_existing_users": profiles.signups_by_existing_users,
     "mutual_friends_report": reports.mutual_friends_report,
     "listed_pairs_report": reports.listed_pairs_report,
     "between_users_report": reports.between_users_report,
@@ -60,6 +61,7 @@ QUERIES = {
     "friendship_periods": events.friendship_periods,
     "mutual_friends_after_events": events.mutual_friends_after_events,
     "mutual_friends_refresh": jobs.mutual_friends_refresh,
+    "erase_users": jobs.erase_users,
     "mutual_friends_at_request": events.mutual_friends_at_request,
     "friendship_survival_by_state": events.friendship_survival_by_state,
     "new_friendship_rate_by_mutual_friends": events.new_friendship_rate_by_mutual_friends,
@@ -78,6 +80,8 @@ QUERIES = {
     "connected_components": algorithms.connected_components,
     "degrees_of_separation": algorithms.degrees_of_separation,
     "k_core_numbers": algorithms.k_core_numbers,
+    "friendship_truss_numbers": algorithms.friendship_truss_numbers,
+    "user_distance_distribution": algorithms.user_distance_distribution,
     "friend_communities": algorithms.friend_communities,
     "user_influence": algorithms.user_influence,
     "friendship_link_prediction": algorithms.friendship_link_prediction,

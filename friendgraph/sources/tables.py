@@ -55,12 +55,21 @@ SIGNUPS_SCHEMA = T.StructType(
     ]
 )
 
+ERASURE_REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("erasure_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "friend_lines": FRIEND_LINES_SCHEMA,
     "profile_lines": PROFILE_LINES_SCHEMA,
     "pair_requests": PAIR_REQUESTS_SCHEMA,
     "friend_events": FRIEND_EVENTS_SCHEMA,
     "signups": SIGNUPS_SCHEMA,
+    "erasure_requests": ERASURE_REQUESTS_SCHEMA,
 }
 
 
