@@ -13,15 +13,21 @@ length, so words scattered over a long text are no copy.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
+from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.llm.common import saved
+from friendgraph.llm.files import create, open_file
+from friendgraph.session import new_work_dir
 
 BLOCK = 8
 INDEX_BYTES = 32_000_000
@@ -172,53 +178,67 @@ class ItemIndex(dict):
                     found[i] |= {"question_overlap": asked / len(question) if question else None, "answer_overlap": (size - asked) / len(answer) if answer else None}
 
 
-def item_indexes(items: DataFrame, id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None, least_score: float = 0.6) -> list[ItemIndex]:
-    """Indexes that together hold all items, each of about ``INDEX_BYTES`` of text, so that each can be sent to every task.
+def item_indexes(items: DataFrame, id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None, least_score: float = 0.6) -> list[str]:
+    """Files of :class:`ItemIndex` that together hold all items, each of about ``INDEX_BYTES`` of text.
 
-    Word statistics are those of all items. Null questions and answers are
-    empty; items without words are left out.
+    Tasks build the indexes and write them to the shared checkpoint folder;
+    only their paths reach the driver. Word statistics are those of all items.
+    Null questions and answers are empty; items without words are left out.
     """
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     rows = items.select(F.col(id_col).alias("id"), F.coalesce(question_col, F.lit("")).alias("q"), F.coalesce(answer, F.lit("")).alias("a"))
     words = F.transform(F.split(F.concat_ws(" ", "q", "a"), r"\s+"), lambda w: F.lower(F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
     rows = saved(rows.withColumn("words", F.filter(words, lambda w: w != "")), "items")
     total, mean, size = rows.agg(F.count("*"), F.avg(F.size("words")), F.sum(F.octet_length("q") + F.octet_length("a"))).first()
-    parts = (size or 0) // INDEX_BYTES + 1
-    frequencies = rows.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    frequencies = saved(frequencies, "item-words") if parts > 1 else frequencies
-    out = []
-    for part in range(parts):
-        own = rows.where(F.pmod(F.xxhash64("id", "q"), F.lit(parts)) == part)
-        table = frequencies.join(own.select(F.explode("words").alias("word")).distinct(), "word", "left_semi") if parts > 1 else frequencies
-        known = defaultdict(lambda: 1, table.collect())
-        out.append(ItemIndex(sorted(own.select("id", "q", "a").collect(), key=str), known, total, mean or 0.0, least_score))
-    return out
+    folder = new_work_dir(items.sparkSession, "item-indexes")
 
+    def build(own: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = sorted(((r["id"], r["q"], r["a"]) for r in own.to_pylist()), key=str)
+        known = defaultdict(lambda: 1, ((r["word"], r["holders"]) for r in counts.to_pylist()))
+        path, out = create(folder, ".index")
+        with out:
+            pickle.dump(ItemIndex(texts, known, total, mean or 0.0, least_score), out)
+        return pa.table({"path": [path]})
 
-def contaminations(index: ItemIndex, text: str | Column, least_overlap: float = 0.8, id_type: str = "long") -> Column:
-    """Items that a text holds: at least ``least_overlap`` of an item's words, in their order and close together."""
+    parted = rows.withColumn("part", F.pmod(F.xxhash64("id", "q"), F.lit((size or 0) // INDEX_BYTES + 1)))
+    holders = rows.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("holders"))
+    counts = parted.select(F.col("part").alias("holding"), F.explode("words").alias("word")).distinct().join(holders, "word")
+    built = parted.select("part", "id", "q", "a").groupBy("part").cogroup(counts.groupBy("holding")).applyInArrow(build, "path string")
+    return sorted(r["path"] for r in built.collect())
+
+
+def load_index(path: str) -> ItemIndex:
+    """An index that :func:`item_indexes` wrote."""
+    with open_file(path) as file:
+        return pickle.loads(file.read())
+
+
+def contaminations(index: str, text: str | Column, least_overlap: float = 0.8, id_type: str = "long") -> Column:
+    """Items of an index file that a text holds: at least ``least_overlap`` of an item's words, in their order and close together."""
 
     @F.pandas_udf(FOUND.format(id_type))
-    def search(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [x for x in index.search(t, least_overlap) if x["overlap"] >= least_overlap])
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        loaded = load_index(index)
+        for texts in batches:
+            yield texts.map(lambda t: [x for x in loaded.search(t, least_overlap) if x["overlap"] >= least_overlap])
 
     return search(text)
 
 
-def find_contamination(docs: DataFrame, indexes: list[ItemIndex], id_col: str = "doc_id", text_col: str = "text", least_overlap: float = 0.8) -> DataFrame:
+def find_contamination(docs: DataFrame, indexes: list[str], id_col: str = "doc_id", text_col: str = "text", least_overlap: float = 0.8) -> DataFrame:
     """A row for every document and benchmark item in it: the first word, the BM25 share, and the overlap of question and answer.
 
-    Null and empty texts hold nothing.
+    Null and empty texts hold nothing. Each task searches one of the index files.
     """
+    if not indexes:
+        return docs.select(F.col(id_col), F.inline(F.array().cast(FOUND.format("long"))))
     parts = [docs.select(F.col(id_col), F.inline(contaminations(index, text_col, least_overlap))) for index in indexes]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def drop_contaminated(docs: DataFrame, indexes: list[ItemIndex], text_col: str = "text", least_overlap: float = 0.8) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark item."""
-    for index in indexes:
+def drop_contaminated(docs: DataFrame, indexes: list[str], text_col: str = "text", least_overlap: float = 0.8) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item; what is left after each index file but the last is saved."""
+    for n, index in enumerate(indexes):
+        docs = saved(docs, "uncontaminated") if n else docs
         docs = docs.where(F.size(contaminations(index, text_col, least_overlap)) == 0)
     return docs

@@ -8,7 +8,7 @@ from difflib import SequenceMatcher
 import pytest
 
 from friendgraph.llm import decontamination
-from friendgraph.llm.decontamination import drop_contaminated, find_contamination, item_indexes, stretch
+from friendgraph.llm.decontamination import drop_contaminated, find_contamination, item_indexes, load_index, stretch
 
 
 def test_finds_planted_items_only(spark, monkeypatch):
@@ -41,6 +41,7 @@ def test_finds_planted_items_only(spark, monkeypatch):
     assert {r[0] for r in drop_contaminated(frame, indexes).select("doc_id").collect()} == {d for d, _, _ in docs} - {d for d, _ in planted}
     assert find_contamination(frame.limit(0), indexes).count() == 0
     assert find_contamination(frame, item_indexes(table.limit(0), question_col="question")).count() == 0
+    assert drop_contaminated(frame, item_indexes(table.limit(0), question_col="question")).count() == len(docs)
 
 
 @pytest.mark.parametrize("cells", [decontamination.DENSE_CELLS, 0])
@@ -49,7 +50,8 @@ def test_pruning_loses_nothing(spark, monkeypatch, cells):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(60)]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.randrange(3, 25 if i % 4 == 0 else 9)))) for i in range(40)]
-    (index,) = item_indexes(spark.createDataFrame(items, "item_id long, text string"))
+    (path,) = item_indexes(spark.createDataFrame(items, "item_id long, text string"))
+    index = load_index(path)
     held = 0
     for n in range(150):
         words = rng.choices(vocabulary, k=60)
