@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendgraph.llm.common import saved
+from friendgraph.llm.common import saved, small_batches
 from friendgraph.llm.decontamination import drop_contaminated, item_indexes
 from friendgraph.llm.language import UNKNOWN, declared_language, fit_languages, identify_language
 from friendgraph.llm.packing import pack_sequences, token_pieces
@@ -73,6 +73,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
