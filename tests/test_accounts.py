@@ -6,8 +6,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from friendgraph.operators.accounts import DETAILS, existing_accounts
+from friendgraph.operators.accounts import DETAILS, _keys, existing_accounts, halves
 from friendgraph.plans import profiles
 from friendgraph.sources.profiles import classify_profile_lines
 from friendgraph.sources.tables import read_profile_lines, read_table
@@ -74,3 +75,24 @@ def test_each_detail_may_disagree_or_be_missing(spark):
     got = answers(existing_accounts(new, old))
     assert got == brute(signups, known)
     assert {s for s, u in got if u == 1} == {1, 2, 3, 4, 5, 6}
+
+
+def test_long_names_stand_under_few_keys_that_are_never_broadcast(spark, capsys):
+    # Made-up people.
+    day = dt.date(1980, 2, 29)
+    base = ("Anna", "Featherstonehaugh", "1234 Upper Elm Tree Road", "Ostor", day)
+    people = spark.createDataFrame([(1, 100, *base)], "signup_id long, user_id long, first_name string, last_name string, street string, city string, birth_date date")
+    assert _keys(people.select("signup_id", *DETAILS), "signup_id").count() <= 125
+    known = people.select((people.user_id + 1).alias("user_id"), *DETAILS)
+    found = existing_accounts(people, known)
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [key#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert answers(found) == {(1, 101): 5}
+
+
+def test_halves_meet_after_any_change_of_one_character(spark):
+    text = "elm 7"
+    changed = {text[:i] + c + text[j:] for i in range(len(text) + 1) for c in ("", "x") for j in (i, i + 1)}
+    pairs = spark.createDataFrame([(text, x) for x in changed] + [("a", ""), ("a", "b"), ("ab", "b")], "a string, b string")
+    assert pairs.where(~F.arrays_overlap(halves(F.col("a")), halves(F.col("b")))).collect() == []
