@@ -6,12 +6,13 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from friendgraph.operators.graph import symmetric_pairs
 from friendgraph.operators.iterative import communities
 from friendgraph.operators.profiles import oldest_friend_details
 from friendgraph.operators.triangles import triangles_per_user
-from friendgraph.operators.twohop import friends_of_friends_counts, hub_users
+from friendgraph.operators.twohop import friend_suggestions, friends_of_friends_counts, hub_users
 
 
 def pairs_of(spark, edges):
@@ -45,6 +46,36 @@ def test_reach_is_exact_whichever_users_count_as_hubs(spark, hubs):
     assert got == reach(edges)
 
 
+def suggested(edges, k):
+    friends = {}
+    for a, b in edges:
+        friends.setdefault(a, set()).add(b)
+        friends.setdefault(b, set()).add(a)
+    rows = set()
+    for u, mine in friends.items():
+        ranked = sorted((-len(mine & theirs), v) for v, theirs in friends.items() if v != u and v not in mine and mine & theirs)
+        rows |= {(u, i, v, -n) for i, (n, v) in enumerate(ranked[:k], 1)}
+    return rows
+
+
+@pytest.mark.parametrize("hubs", [None, [], [0, 1, 2, 5, 60]])
+def test_suggestions_are_exact_whichever_users_count_as_hubs(spark, hubs):
+    rnd = random.Random(4)
+    edges = [(h, x) for h in (0, 1, 2) for x in range(3, 90) if rnd.random() < 0.4]
+    edges += [tuple(rnd.sample(range(3, 120), 2)) for _ in range(90)]
+    # One user is a friend of the first friends of a hub, and has to pass over them.
+    edges += [(70, x) for x in range(3, 30)]
+    named = None if hubs is None else spark.createDataFrame([(h,) for h in hubs], "hub bigint")
+    assert {tuple(r) for r in friend_suggestions(pairs_of(spark, edges), 4, named).collect()} == suggested(edges, 4)
+
+
+def test_suggestions_do_not_pair_up_the_friends_of_a_hub(spark):
+    # All pairs around this hub would be 45 thousand million rows.
+    pairs = spark.range(1, 300_001).selectExpr("0L AS user_a", "id AS user_b")
+    got = friend_suggestions(pairs, 3).groupBy("rank").agg(F.count("*"), F.sum("suggested_id"), F.max("mutual_count"))
+    assert sorted(map(tuple, got.collect())) == [(1, 300_000, 300_001, 1), (2, 300_000, 600_002, 1), (3, 300_000, 900_003, 1)]
+
+
 def test_joins_split_a_friend_listed_by_everyone(spark):
     changed = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
