@@ -2,12 +2,15 @@
 
 Every stage takes the documents that the one before it kept and returns those
 it keeps, with the same columns; the last returns the place of every document
-in the training sequences. ``run`` writes each stage's result as a table in
-the shared folder and hands that to the next.
+in the training sequences. A stage writes its result as a table in the shared
+folder, and ``run`` hands that to the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,19 +64,35 @@ def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return pack_sequences(pieces.drop("ids"), SEQUENCE_TOKENS, max_documents=SEQUENCE_DOCUMENTS)
 
 
+def written(name: str, stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """``stage`` with its result saved as a table, by tasks that hold few texts at once.
+
+    The batches are small for all that the stage runs, also when it is called by itself.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        with small_batches(spark):
+            return saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+
+    return run_stage
+
+
 STAGES = [
-    ("language identification", known_languages),
-    ("near duplicates", distinct_documents),
-    ("benchmark decontamination", uncontaminated),
-    ("secret masking", without_secrets),
-    ("sequence packing", training_sequences),
+    (name, written(name, stage))
+    for name, stage in (
+        ("language identification", known_languages),
+        ("near duplicates", distinct_documents),
+        ("benchmark decontamination", uncontaminated),
+        ("secret masking", without_secrets),
+        ("sequence packing", training_sequences),
+    )
 ]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    with small_batches(spark):
-        for name, stage in STAGES:
-            docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    for _, stage in STAGES:
+        docs = stage(spark, docs, tables_dir)
     return docs
